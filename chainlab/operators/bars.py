@@ -21,7 +21,12 @@ from pyspark.sql import functions as F
 
 from chainlab.config import TRADING_DAYS
 
-BY_DATE = Window.partitionBy("symbol").orderBy("bar_date")
+
+
+def by_date() -> Window:
+    """One symbol's bars in date order."""
+    return Window.partitionBy("symbol").orderBy("bar_date")
+
 SQRT_YEAR = math.sqrt(TRADING_DAYS)
 
 RV_WINDOWS = (5, 10, 20, 30, 60, 90)
@@ -29,12 +34,12 @@ MA_WINDOWS = (5, 10, 20, 50, 100, 200)
 MOMENTUM_LAGS = (1, 5, 10, 20)
 
 
-def frame(n: int, w: Window = BY_DATE) -> Window:
+def frame(n: int, w: Window | None = None) -> Window:
     """The current row and the n - 1 before it."""
-    return w.rowsBetween(-(n - 1), 0)
+    return (w or by_date()).rowsBetween(-(n - 1), 0)
 
 
-def rolling(agg: Column, source: Column, n: int, w: Window = BY_DATE) -> Column:
+def rolling(agg: Column, source: Column, n: int, w: Window | None = None) -> Column:
     """``agg`` over the last n rows, NULL until the frame holds n non-NULL values of ``source``."""
     return F.when(F.count(source).over(frame(n, w)) >= n, agg.over(frame(n, w)))
 
@@ -51,7 +56,7 @@ def ratio(a: Column, b: Column) -> Column:
 # ---------------------------------------------------------------------------- returns and volatility
 
 def with_returns(df: DataFrame) -> DataFrame:
-    prev = F.lag("close").over(BY_DATE)
+    prev = F.lag("close").over(by_date())
     return df.withColumns({"ret": ratio(F.col("close"), prev) - 1.0, "log_return": F.log(ratio(F.col("close"), prev))})
 
 
@@ -81,7 +86,7 @@ def ewm_sum(df: DataFrame, x: str, beta: float, out: str) -> DataFrame:
     and the previous block's closing value is carried in with weight beta^(pos + 1).
     """
     size = max(1, math.ceil(41.5 / -math.log(beta)))
-    idx = F.count(x).over(BY_DATE.rowsBetween(Window.unboundedPreceding, 0)) - 1
+    idx = F.count(x).over(by_date().rowsBetween(Window.unboundedPreceding, 0)) - 1
     tmp = f"__ewm_{out}"
     df = df.withColumn(f"{tmp}_idx", idx)
     df = df.withColumns(
@@ -96,13 +101,13 @@ def ewm_sum(df: DataFrame, x: str, beta: float, out: str) -> DataFrame:
         f"{tmp}_local", F.pow(F.lit(beta), pos) * F.sum(F.pow(F.lit(beta), -pos) * F.col(x)).over(in_block)
     )
     closing = F.when((F.col(f"{tmp}_pos") == size - 1) & F.col(x).isNotNull(), F.col(f"{tmp}_local"))
-    carry = F.last(closing, ignorenulls=True).over(BY_DATE.rowsBetween(Window.unboundedPreceding, -1))
+    carry = F.last(closing, ignorenulls=True).over(by_date().rowsBetween(Window.unboundedPreceding, -1))
     df = df.withColumn(out, F.col(f"{tmp}_local") + F.pow(F.lit(beta), pos + 1.0) * F.coalesce(carry, F.lit(0.0)))
     return df.drop(f"{tmp}_idx", f"{tmp}_blk", f"{tmp}_pos", f"{tmp}_local")
 
 
 def _count_so_far(x: str) -> Column:
-    return F.count(x).over(BY_DATE.rowsBetween(Window.unboundedPreceding, 0)).cast("double")
+    return F.count(x).over(by_date().rowsBetween(Window.unboundedPreceding, 0)).cast("double")
 
 
 def with_ema(df: DataFrame, x: str, span: int, out: str) -> DataFrame:
@@ -158,8 +163,8 @@ def with_jumps(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------- technical indicators
 
 def with_momentum(df: DataFrame, lags=MOMENTUM_LAGS) -> DataFrame:
-    cols = {f"momentum_{n}d": ratio(F.col("close"), F.lag("close", n).over(BY_DATE)) - 1.0 for n in lags}
-    cols["roc_10d"] = 100.0 * (ratio(F.col("close"), F.lag("close", 10).over(BY_DATE)) - 1.0)
+    cols = {f"momentum_{n}d": ratio(F.col("close"), F.lag("close", n).over(by_date())) - 1.0 for n in lags}
+    cols["roc_10d"] = 100.0 * (ratio(F.col("close"), F.lag("close", 10).over(by_date())) - 1.0)
     return df.withColumns(cols)
 
 
@@ -198,7 +203,7 @@ def with_bollinger_bands(df: DataFrame, n: int = 20) -> DataFrame:
 
 
 def with_rsi(df: DataFrame, n: int = 14) -> DataFrame:
-    diff = F.coalesce(F.col("close") - F.lag("close").over(BY_DATE), F.lit(0.0))
+    diff = F.coalesce(F.col("close") - F.lag("close").over(by_date()), F.lit(0.0))
     df = df.withColumn("__diff", diff)
     gain = F.greatest(F.col("__diff"), F.lit(0.0))
     loss = F.greatest(-F.col("__diff"), F.lit(0.0))
@@ -235,7 +240,7 @@ def with_williams_r(df: DataFrame, n: int = 14) -> DataFrame:
 
 
 def with_atr(df: DataFrame, n: int = 14) -> DataFrame:
-    prev = F.lag("close").over(BY_DATE)
+    prev = F.lag("close").over(by_date())
     df = df.withColumn("__prev", prev)
     tr = F.when(
         F.col("__prev").isNotNull(),
@@ -248,7 +253,7 @@ def with_atr(df: DataFrame, n: int = 14) -> DataFrame:
 def with_volume_indicators(df: DataFrame) -> DataFrame:
     vol = F.col("volume").cast("double")
     df = df.withColumn("volume_sma_20", rolling(F.avg(vol), F.col("volume"), 20))
-    lag10 = F.lag("volume", 10).over(BY_DATE).cast("double")
+    lag10 = F.lag("volume", 10).over(by_date()).cast("double")
     return df.withColumns(
         {
             "volume_ratio": ratio(vol, F.col("volume_sma_20")),
@@ -259,9 +264,9 @@ def with_volume_indicators(df: DataFrame) -> DataFrame:
 
 
 def with_obv(df: DataFrame) -> DataFrame:
-    term = F.col("volume") * F.signum(F.col("close") - F.lag("close").over(BY_DATE)).cast("long")
+    term = F.col("volume") * F.signum(F.col("close") - F.lag("close").over(by_date())).cast("long")
     df = df.withColumn("__obv_term", term)
-    running = F.sum("__obv_term").over(BY_DATE.rowsBetween(Window.unboundedPreceding, 0))
+    running = F.sum("__obv_term").over(by_date().rowsBetween(Window.unboundedPreceding, 0))
     return df.withColumn("obv", F.when(F.col("__obv_term").isNotNull(), running).cast("long")).drop("__obv_term")
 
 
@@ -271,7 +276,7 @@ def with_trend_regime(df: DataFrame) -> DataFrame:
     close = F.col("close")
     s20 = rolling(F.avg(close), close, 20)
     s50 = rolling(F.avg(close), close, 50)
-    df = df.withColumns({"__s20": s20, "__s50": s50, "__m20": ratio(close, F.lag("close", 20).over(BY_DATE)) - 1.0})
+    df = df.withColumns({"__s20": s20, "__s50": s50, "__m20": ratio(close, F.lag("close", 20).over(by_date())) - 1.0})
     return df.withColumns(
         {
             "trend_bullish": flag(F.col("__s20") > F.col("__s50")),
@@ -293,7 +298,7 @@ def with_lagged_features(df: DataFrame, columns=("close", "volume"), lags=(1, 2,
     out = {}
     for c in [c for c in columns if c in df.columns]:
         for k in lags:
-            out[f"{c}_lag_{k}"] = F.lag(c, k).over(BY_DATE)
+            out[f"{c}_lag_{k}"] = F.lag(c, k).over(by_date())
         if 1 in lags:
             x = F.col(c).cast("double")
             out[f"{c}_rolling_mean_5"] = rolling(F.avg(x), F.col(c), 5)
@@ -357,7 +362,7 @@ def with_stock_sentiment(df: DataFrame) -> DataFrame:
     vol = F.col("volume").cast("double")
     mean10 = rolling(F.avg(vol), F.col("volume"), 10)
     vs = F.least(F.greatest(ratio(vol, mean10) / 2.0, F.lit(0.0)), F.lit(1.0))
-    mom = ratio(F.col("close"), F.lag("close", 4).over(BY_DATE)) - 1.0
+    mom = ratio(F.col("close"), F.lag("close", 4).over(by_date())) - 1.0
     ms = F.least(F.greatest((mom + 0.1) / 0.2, F.lit(0.0)), F.lit(1.0))
     return df.withColumns(
         {"volume_sentiment": F.when(vol.isNotNull(), vs), "momentum_sentiment": ms, "overall_sentiment": F.lit(0.5)}

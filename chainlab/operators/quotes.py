@@ -16,12 +16,14 @@ from chainlab.sources.ingest import CHAIN_KEY
 _DAY_MICROS = 86_400_000_000
 
 
-def mid_price(bid: Column = F.col("bid"), ask: Column = F.col("ask")) -> Column:
+def mid_price(bid: Column | str = "bid", ask: Column | str = "ask") -> Column:
+    bid, ask = F.col(bid) if isinstance(bid, str) else bid, F.col(ask) if isinstance(ask, str) else ask
     return (bid + ask) / 2.0
 
 
-def moneyness(strike: Column = F.col("strike"), spot: Column = F.col("spot")) -> Column:
+def moneyness(strike: Column | str = "strike", spot: Column | str = "spot") -> Column:
     """strike/spot; NULL for a NULL or zero spot."""
+    strike, spot = F.col(strike) if isinstance(strike, str) else strike, F.col(spot) if isinstance(spot, str) else spot
     return F.try_divide(strike, spot)
 
 
