@@ -3,19 +3,19 @@
 Positions join quotes on the full contract key (symbol, expiration, option_type, strike).
 The quote side is first reduced to one row per contract (its latest liquid near-the-money
 quote at the mark time) with ``row_number() = 1``, which Spark pre-limits map-side, so the
-join never fans out. The 35 stress scenarios are a literal table and are broadcast; every
-other side is planned by Catalyst and AQE from its actual size.
+join never fans out. The 35 stress scenarios are a literal array exploded per position; every
+join is planned by Catalyst and AQE from the actual sizes.
 """
 
 from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlab.config import CONTRACT_MULTIPLIER, MIN_TIME_TO_EXPIRY, MIN_VOLATILITY
-from chainlab.functions.blackscholes import call_put_sign, price_column_expr
+from chainlab.functions.blackscholes import call_put_sign, with_black_scholes
 from chainlab.operators.pricing import batch_pricing
 from chainlab.operators.quotes import mid_price, near_money, with_time_to_expiry
 from chainlab.sources.ingest import CONTRACT_KEY
@@ -109,29 +109,42 @@ def portfolio_risk_alerts(positions: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
-def scenario_table(spark: SparkSession, price_shocks=PRICE_SHOCKS, vol_shocks=VOL_SHOCKS) -> DataFrame:
-    rows = [(float(p), float(v)) for p, v in product(price_shocks, vol_shocks)]
-    return spark.createDataFrame(rows, "price_shock double, vol_shock double")
+def scenarios(price_shocks=PRICE_SHOCKS, vol_shocks=VOL_SHOCKS) -> Column:
+    """The joint shocks as an array of (price_shock, vol_shock) structs, a literal of fixed size."""
+    return F.array(*[
+        F.struct(F.lit(float(p)).alias("price_shock"), F.lit(float(v)).alias("vol_shock"))
+        for p, v in product(price_shocks, vol_shocks)
+    ])
 
 
-def _clamped_price(spot, sigma):
-    years = F.greatest(F.col("time_to_expiry"), F.lit(MIN_TIME_TO_EXPIRY))
-    sig = F.when(sigma.isNotNull(), F.greatest(sigma, F.lit(MIN_VOLATILITY)))
-    sign = F.coalesce(call_put_sign(F.col("option_type")), F.lit(1.0))
-    return price_column_expr(spot, F.col("strike"), years, sig, sign)
-
-
-def stress_test(positions: DataFrame, marks: DataFrame, scenarios: DataFrame) -> DataFrame:
+def stress_test(positions: DataFrame, marks: DataFrame, price_shocks=PRICE_SHOCKS, vol_shocks=VOL_SHOCKS) -> DataFrame:
     """P&L of each book under each joint spot/volatility shock, repricing every matched position.
 
-    Matched positions cross the broadcast scenario table (a fixed, small list); the per-book
-    sum aggregates partially before its exchange.
+    Each matched position is expanded into one row per scenario (a fixed number, 35 by
+    default) by ``explode``, repriced by the same staged Black-Scholes projection as batch
+    pricing, and summed per (book, scenario) with a partial aggregate before the exchange.
+    The base price is the mark's clamped ``bs_price``.
     """
-    base = _clamped_price(F.col("spot"), F.col("implied_vol"))
-    shocked = _clamped_price(F.col("spot") * (1.0 + F.col("price_shock")), F.col("implied_vol") * (1.0 + F.col("vol_shock")))
-    df = matched_positions(positions, marks).crossJoin(F.broadcast(scenarios))
+    df = matched_positions(positions, marks).select(
+        "portfolio_id", "quantity", "strike", "option_type", "spot", "implied_vol", "time_to_expiry", "bs_price",
+        F.explode(scenarios(price_shocks, vol_shocks)).alias("__scenario"),
+    )
+    df = df.withColumns({
+        "price_shock": F.col("__scenario.price_shock"),
+        "vol_shock": F.col("__scenario.vol_shock"),
+    })
+    shocked_sigma = F.col("implied_vol") * (1.0 + F.col("vol_shock"))
+    df = with_black_scholes(
+        df,
+        spot=F.col("spot") * (1.0 + F.col("price_shock")),
+        strike=F.col("strike"),
+        years=F.greatest(F.col("time_to_expiry"), F.lit(MIN_TIME_TO_EXPIRY)),
+        sigma=F.when(shocked_sigma.isNotNull(), F.greatest(shocked_sigma, F.lit(MIN_VOLATILITY))),
+        sign=F.coalesce(call_put_sign(F.col("option_type")), F.lit(1.0)),
+        price_col="shocked_price",
+    )
     return df.groupBy("portfolio_id", "price_shock", "vol_shock").agg(
-        F.sum(F.col("quantity") * (shocked - base)).alias("pnl"),
+        F.sum(F.col("quantity") * (F.col("shocked_price") - F.col("bs_price"))).alias("pnl"),
         F.count("*").alias("n_positions"),
     )
 

@@ -58,6 +58,21 @@ def classify_deviation(df: DataFrame, deviation_col: str = "deviation", type_col
     )
 
 
+def drop_weak(df: DataFrame) -> DataFrame:
+    """Rows whose signal strength is moderate or strong.
+
+    When the deviation is computed in the same plan as a Black-Scholes price, Catalyst would
+    push this filter below the pricing projection and inline the whole price expression into
+    the predicate: the price would be evaluated twice per row and the generated code would
+    exceed the JVM method limit. A projection holding a nondeterministic partition id cannot
+    have filters pushed through it, so the filter stays above the price; the id test is
+    always true and costs one comparison per row.
+    """
+    fenced = df.withColumn("__partition", F.spark_partition_id())
+    keep = (F.col("signal_strength") != "weak") & (F.col("__partition") >= 0)
+    return fenced.filter(keep).drop("__partition")
+
+
 def distinct_events(ticks: DataFrame) -> DataFrame:
     """One row per seq: at-least-once delivery repeats an event as an exact copy."""
     return ticks.dropDuplicates(["seq"])

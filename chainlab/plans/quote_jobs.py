@@ -231,12 +231,12 @@ def monte_carlo_valuation(spark: SparkSession, root: str, n_paths: int = 100_000
 
 def mispriced_liquid_options(spark: SparkSession, root: str, top_n: int = 10) -> DataFrame:
     """Per snapshot, the liquid near-the-money quotes most mispriced against Black-Scholes."""
-    from chainlab.operators.signals import classify_deviation, top_by_deviation
+    from chainlab.operators.signals import classify_deviation, drop_weak, top_by_deviation
 
     df = q.near_money(tables.quotes(spark, root)).filter(F.col("implied_vol").isNotNull())
     df = pricing.batch_pricing(df).withColumn("mid_price", q.mid_price())
     df = df.withColumn("deviation", F.try_divide(F.col("bs_price") - F.col("mid_price"), F.col("mid_price")))
-    df = classify_deviation(df, "deviation", "option_type").filter(F.col("signal_strength") != "weak")
+    df = drop_weak(classify_deviation(df, "deviation", "option_type"))
     return top_by_deviation(df, ["symbol", "as_of"], top_n).select(
         "quote_id", "symbol", "as_of", "expiration", "option_type", "strike", "mid_price", "bs_price", "deviation",
         "signal_strength", "recommendation", "rank")

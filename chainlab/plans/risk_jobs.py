@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chainlab.operators import asof, risk, surface
 from chainlab.operators.pricing import batch_pricing
 from chainlab.operators.quotes import mid_price, near_money
-from chainlab.operators.signals import classify_deviation
+from chainlab.operators.signals import classify_deviation, drop_weak
 from chainlab.plans import tables
 from chainlab.plans.tables import CLEAN_BARS_CTE, CLEAN_QUOTES_CTE
 from chainlab.sources.ingest import normalise_option_type, parse_expiration
@@ -72,7 +72,7 @@ def portfolio_risk_alerts(spark: SparkSession, root: str, mark_time=None) -> Dat
 
 def stress_test(spark: SparkSession, root: str, mark_time=None) -> DataFrame:
     positions, marks = _book(spark, root, mark_time)
-    return risk.stress_test(positions, marks, risk.scenario_table(spark))
+    return risk.stress_test(positions, marks)
 
 
 # Contract marks in SQL, shared by the book checks: latest near-the-money liquid quote per contract.
@@ -133,7 +133,12 @@ def watchlist_signals(spark: SparkSession, root: str) -> DataFrame:
         normalise_option_type(F.col("option_type")).alias("option_type"),
     ).filter(F.col("expiration").isNotNull() & F.col("option_type").isin("call", "put"))
     latest = quotes.groupBy("symbol").agg(F.max("as_of").alias("as_of"))
-    current = near_money(quotes).join(latest, ["symbol", "as_of"], "left_semi")
+    contracts = ["symbol", "expiration", "option_type", "strike"]
+    current = (
+        near_money(quotes)
+        .join(latest, ["symbol", "as_of"], "left_semi")
+        .join(watch.select(*contracts), contracts, "left_semi")
+    )
     priced = batch_pricing(current).withColumn("mid_price", mid_price())
     priced = priced.withColumns(
         {
@@ -142,7 +147,7 @@ def watchlist_signals(spark: SparkSession, root: str) -> DataFrame:
             "deviation": F.try_divide(F.col("bs_price") - F.col("mid_price"), F.col("mid_price")),
         }
     )
-    signals = classify_deviation(priced).filter(F.col("signal_strength") != "weak")
+    signals = drop_weak(classify_deviation(priced))
     return watch.join(signals, ["symbol", "expiration", "option_type", "strike"], "inner").select(
         "watch_id", "quote_id", "as_of", "mid_price", "predicted_price", "confidence", "deviation",
         "signal_strength", "recommendation")
