@@ -66,10 +66,14 @@ def with_realized_volatility(df: DataFrame, windows=RV_WINDOWS) -> DataFrame:
 
 
 def with_volatility_rank(df: DataFrame, windows=RV_WINDOWS, history: int = 252) -> DataFrame:
-    """Average-tie rank of today's rv among the last ``history`` values, over ``history``."""
+    """Average-tie rank of today's rv among the last ``history`` values, over ``history``.
+
+    Values are compared rounded to 12 decimals, so that equal windows summed in a different
+    order (last-bit noise) still count as ties.
+    """
     out = {}
     for n in windows:
-        rv = F.col(f"rv_{n}d")
+        rv = F.round(F.col(f"rv_{n}d"), 12)
         past = F.collect_list(rv).over(frame(history))
         below = F.size(F.filter(past, lambda x: x < rv))
         equal = F.size(F.filter(past, lambda x: x == rv))

@@ -74,7 +74,7 @@ def volatility_rank(spark: SparkSession, root: str) -> DataFrame:
 
 _RANK_FRAME = "(PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN 251 PRECEDING AND CURRENT ROW)"
 VOLATILITY_RANK_SQL = _RET_CTE + ", v AS (SELECT symbol, bar_date, " + ", ".join(
-    f"{_roll('stddev_samp', 'ret', n)} * sqrt(252) AS rv_{n}d" for n in b.RV_WINDOWS) + " FROM r)\n" + \
+    f"round({_roll('stddev_samp', 'ret', n)} * sqrt(252), 12) AS rv_{n}d" for n in b.RV_WINDOWS) + " FROM r)\n" + \
     "SELECT symbol, bar_date, " + ", ".join(
     f"""CASE WHEN count(rv_{n}d) OVER {_RANK_FRAME} >= 252 AND rv_{n}d IS NOT NULL THEN
           (len(list_filter(list(rv_{n}d) OVER {_RANK_FRAME}, lambda x: x < rv_{n}d))
