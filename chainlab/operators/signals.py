@@ -78,12 +78,12 @@ def distinct_events(ticks: DataFrame) -> DataFrame:
     return ticks.dropDuplicates(["seq"])
 
 
-def trading_signals(events: DataFrame) -> DataFrame:
-    """Moderate and strong signals of priced events (market_price > 0)."""
+def trading_signals(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Moderate and strong signals of priced events (market_price > 0); ``extra`` columns are kept."""
     df = with_signal_confidence(events.filter(F.col("market_price") > 0))
     df = df.withColumn("deviation", (F.col("predicted_price") - F.col("market_price")) / F.col("market_price"))
     df = classify_deviation(df)
-    return df.filter(F.col("signal_strength") != "weak").select(*SIGNAL_COLUMNS)
+    return df.filter(F.col("signal_strength") != "weak").select(*SIGNAL_COLUMNS, *extra)
 
 
 def top_by_deviation(df: DataFrame, group: list[str], n: int, tie: str = "quote_id") -> DataFrame:
