@@ -151,8 +151,10 @@ WINDOW fw AS (PARTITION BY symbol, as_of, expiration, option_type ORDER BY strik
 
 
 def _global_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
-    row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
+    from chainlab.operators.features import column_quantiles
+
+    found = column_quantiles(df, columns, {"median": 0.5})
+    return {c: found[c]["median"] for c in columns}
 
 
 def median_impute(spark: SparkSession, root: str) -> DataFrame:
