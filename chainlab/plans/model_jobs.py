@@ -203,3 +203,25 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("model_name", "quote_id", "predicted_before", "predicted_after")
+
+
+def mlp_regressor(spark: SparkSession, root: str, architecture: str = "deep", epochs: int = 100) -> DataFrame:
+    """Feed-forward network on standardised features, trained data-parallel with early stopping."""
+    from chainlab.operators import neural
+
+    out_dir = run_folder(spark, "mlp_regressor")
+    data, features = prepare(spark, root, out_dir)
+    fitted = fx.fit_standard_scaler(data.filter(F.col("split") == "train"), features)
+    scaled = fx.apply_scaler(data, fitted, suffix="__z").select(
+        "quote_id", "split", "label", *[F.coalesce(F.col(f"{c}__z"), F.lit(0.0)).alias(c) for c in features])
+    path = os.path.join(out_dir, "scaled")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    scaled.repartition(partitions).write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    train, valid = stored.filter(F.col("split") == "train"), stored.filter(F.col("split") == "valid")
+    params, epochs_run = neural.train(train, valid, features, architecture, epochs=epochs)
+    preds = neural.scored(valid, params, features).join(valid.select("quote_id", "label"), "quote_id")
+    e = mx.errors(preds).first()
+    row = ("mlp_regressor", train.count(), valid.count(), int(epochs_run), e["mse"], e["mae"], e["r2"])
+    return spark.createDataFrame([row], "model_name string, n_train bigint, n_valid bigint, epochs_run int, "
+                                        "mse double, mae double, r2 double")
