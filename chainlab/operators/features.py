@@ -107,15 +107,23 @@ def quote_features(quotes: DataFrame) -> DataFrame:
     return q.with_symbol_code(df)
 
 
+# Quote inputs that vendors leave empty for some strikes; gaps are filled from neighbouring strikes.
+# Volume is left as delivered: liquidity (volume > 0) is judged on the quote's own volume.
+CHAIN_FILLED = ["implied_vol", "open_interest", "last_price"]
+
+
 def feature_table(quotes: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Quote features plus hist_* indicators of the latest visible bar, filled along each chain."""
+    """Quote features plus hist_* indicators of the latest visible bar.
+
+    Gaps in the quote inputs are filled along each chain (forward, then backward by strike)
+    before the features are derived from them. The hist_* columns are one value per snapshot,
+    so they need no filling along the chain.
+    """
     carry = [c for c in indicators.columns if c not in BAR_ID_COLUMNS and not c.startswith("__")]
     hist = snapshot_bars(quotes, indicators, carry)
-    df = quote_features(quotes).join(hist, ["symbol", "as_of"], "left")
-    numeric = [f.name for f in df.schema.fields
-               if f.dataType.typeName() in ("double", "long", "integer") and f.name.startswith("hist_")]
-    filled = q.fill_along_chain(df, numeric, suffix="__f")
-    return filled.drop(*numeric).withColumnsRenamed({f"{c}__f": c for c in numeric})
+    filled = q.fill_along_chain(quotes, CHAIN_FILLED, suffix="__f")
+    filled = filled.drop(*CHAIN_FILLED).withColumnsRenamed({f"{c}__f": c for c in CHAIN_FILLED})
+    return quote_features(filled).join(hist, ["symbol", "as_of"], "left")
 
 
 def feature_columns(df: DataFrame) -> list[str]:

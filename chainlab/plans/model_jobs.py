@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chainlab.operators import features as fx
 from chainlab.operators import models as mx
+from chainlab.operators import quotes as q
 from chainlab.plans.feature_jobs import build_feature_table
 from chainlab.session import run_folder
 
@@ -22,8 +23,10 @@ METRIC_SCHEMA = "model_name string, n_train bigint, n_valid bigint, mse double,
 
 def prepare(spark: SparkSession, root: str, out_dir: str, test_size: float = 0.2) -> tuple[DataFrame, list[str]]:
     """The training table with row_index and split, written to ``out_dir`` and read back."""
+    liquid_path = os.path.join(out_dir, "liquid_features")
+    q.liquid(build_feature_table(spark, root)).write.mode("overwrite").parquet(liquid_path)
     path = os.path.join(out_dir, "training")
-    table = fx.ordered_split(fx.training_table(build_feature_table(spark, root)), test_size)
+    table = fx.ordered_split(fx.training_table(spark.read.parquet(liquid_path)), test_size)
     table.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     return stored, fx.feature_columns(stored)
