@@ -198,19 +198,35 @@ def stratified_normals(n_paths: int, seed: int) -> np.ndarray:
 
 
 def monte_carlo_values(spot, strike, years, sigma, sign, n_paths=100_000, seed=7, rate=RISK_FREE_RATE):
-    """Mean and population std of discounted terminal payoffs, per contract."""
-    z = stratified_normals(n_paths, seed)
+    """Mean and population std of discounted terminal payoffs, per contract.
+
+    All contracts share the same sorted normal draws, so each contract's in-the-money paths are
+    one contiguous slice (Z above or below the break-even draw): only those paths are priced,
+    and the out-of-the-money ones enter the moments as exact zeros.
+    """
+    z = np.sort(stratified_normals(n_paths, seed))
     spot, strike, years, sigma, sign = (np.asarray(a, dtype=float) for a in (spot, strike, years, sigma, sign))
     mean = np.empty(len(spot))
     std = np.empty(len(spot))
-    block = max(1, 4_000_000 // n_paths)
-    for lo in range(0, len(spot), block):
-        hi = lo + block
-        s, k, t, v, c = spot[lo:hi, None], strike[lo:hi, None], years[lo:hi, None], sigma[lo:hi, None], sign[lo:hi, None]
-        terminal = s * np.exp((rate - v * v / 2.0) * t + v * np.sqrt(t) * z[None, :])
-        payoff = np.maximum(c * (terminal - k), 0.0) * np.exp(-rate * t)
-        mean[lo:hi] = payoff.mean(axis=1)
-        std[lo:hi] = payoff.std(axis=1)
+    with np.errstate(all="ignore"):
+        drift = (rate - sigma * sigma / 2.0) * years
+        vol = sigma * np.sqrt(years)
+        disc = np.exp(-rate * years)
+        breakeven = (np.log(strike / spot) - drift) / vol
+    for i in range(len(spot)):
+        if not (vol[i] > 0 and np.isfinite(breakeven[i])):
+            mean[i], std[i] = np.nan, np.nan
+            continue
+        if sign[i] > 0:
+            paths = z[np.searchsorted(z, breakeven[i], side="right"):]
+        else:
+            paths = z[: np.searchsorted(z, breakeven[i], side="left")]
+        payoff = sign[i] * (spot[i] * np.exp(drift[i] + vol[i] * paths) - strike[i]) * disc[i]
+        payoff = np.maximum(payoff, 0.0)
+        m = payoff.sum() / n_paths
+        centred = payoff - m
+        var = (np.dot(centred, centred) + (n_paths - len(payoff)) * m * m) / n_paths
+        mean[i], std[i] = m, np.sqrt(var)
     return mean, std
 
 
