@@ -9,7 +9,7 @@ against NULL is 0.
 Exponential averages use the adjusted form sum(beta^k x) / sum(beta^k) over the whole history.
 They are running sums of beta^(-j) x_j, rescaled per block of rows so that the powers never
 overflow; a block is long enough that everything older than the previous block weighs under
-1e-18 and is dropped (see ``ewm_sum``).
+1e-18 and is dropped (see ``ewm_sums``).
 """
 
 from __future__ import annotations
@@ -82,58 +82,100 @@ def with_volatility_rank(df: DataFrame, windows=RV_WINDOWS, history: int = 252)
     return df.withColumns(out)
 
 
-def ewm_sum(df: DataFrame, x: str, beta: float, out: str) -> DataFrame:
-    """Add ``out`` = sum over non-NULL x_j up to the current row of beta^(t - j) x_j.
+# Row blocks shared by every exponential sum. Block size B suits a decay beta when beta^B is
+# below 1e-18 (older blocks are negligible) and beta^-(B - 1) stays far from overflow; spans 5 to
+# 30 share the first size and spans 50 to 200 the second, so all averages reuse two block columns.
+BLOCK_SIZES = (1024, 8192)
 
-    t and j index the non-NULL values. Rows are cut into blocks of B values with
-    beta^B < 1e-18; inside a block the sum is beta^pos times a running sum of beta^(-pos) x,
-    and the previous block's closing value is carried in with weight beta^(pos + 1).
+
+def _block_size(beta: float) -> int:
+    decay = -math.log(beta)
+    for size in BLOCK_SIZES:
+        if 41.5 / decay <= size <= 600.0 / decay:
+            return size
+    return max(1, math.ceil(41.5 / decay))
+
+
+def _with_row_blocks(df: DataFrame, size: int) -> DataFrame:
+    if "__row" not in df.columns:
+        df = df.withColumn("__row", F.row_number().over(by_date()) - 1)
+    if f"__blk{size}" not in df.columns:
+        df = df.withColumns({
+            f"__blk{size}": F.floor(F.col("__row") / size),
+            f"__pos{size}": (F.col("__row") % size).cast("double"),
+        })
+    return df
+
+
+def ewm_sums(df: DataFrame, specs: list[tuple[str, float, str]]) -> DataFrame:
+    """For each (x, beta, out), add ``out`` = sum over rows j <= t with x_j not NULL of beta^(t - j) x_j.
+
+    Rows are cut into blocks of B rows (B from BLOCK_SIZES); inside a block the sum is beta^pos
+    times a running sum of beta^(-pos) x, and the previous block's closing value is carried in
+    with weight beta^(pos + 1). All sums with the same block size share one window operator, and
+    all carries share another. Positions count rows, so inputs are expected to have no gaps
+    other than leading NULLs (true of closes, returns and MACD lines).
     """
-    size = max(1, math.ceil(41.5 / -math.log(beta)))
-    idx = F.count(x).over(by_date().rowsBetween(Window.unboundedPreceding, 0)) - 1
-    tmp = f"__ewm_{out}"
-    df = df.withColumn(f"{tmp}_idx", idx)
-    df = df.withColumns(
-        {
-            f"{tmp}_blk": F.floor(F.col(f"{tmp}_idx") / size),
-            f"{tmp}_pos": F.col(f"{tmp}_idx") - F.floor(F.col(f"{tmp}_idx") / size) * size,
-        }
-    )
-    pos = F.col(f"{tmp}_pos").cast("double")
-    in_block = Window.partitionBy("symbol", f"{tmp}_blk").orderBy("bar_date").rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn(
-        f"{tmp}_local", F.pow(F.lit(beta), pos) * F.sum(F.pow(F.lit(beta), -pos) * F.col(x)).over(in_block)
-    )
-    closing = F.when((F.col(f"{tmp}_pos") == size - 1) & F.col(x).isNotNull(), F.col(f"{tmp}_local"))
-    carry = F.last(closing, ignorenulls=True).over(by_date().rowsBetween(Window.unboundedPreceding, -1))
-    df = df.withColumn(out, F.col(f"{tmp}_local") + F.pow(F.lit(beta), pos + 1.0) * F.coalesce(carry, F.lit(0.0)))
-    return df.drop(f"{tmp}_idx", f"{tmp}_blk", f"{tmp}_pos", f"{tmp}_local")
+    sizes = {out: _block_size(beta) for _, beta, out in specs}
+    for size in set(sizes.values()):
+        df = _with_row_blocks(df, size)
+    local = {}
+    for x, beta, out in specs:
+        size = sizes[out]
+        pos = F.col(f"__pos{size}")
+        in_block = Window.partitionBy("symbol", f"__blk{size}").orderBy("bar_date").rowsBetween(Window.unboundedPreceding, 0)
+        local[f"{out}__local"] = F.pow(F.lit(beta), pos) * F.coalesce(
+            F.sum(F.pow(F.lit(beta), -pos) * F.col(x)).over(in_block), F.lit(0.0))
+    df = df.withColumns(local)
+    before = by_date().rowsBetween(Window.unboundedPreceding, -1)
+    carried = {}
+    for x, beta, out in specs:
+        size = sizes[out]
+        closing = F.when(F.col(f"__pos{size}") == size - 1, F.col(f"{out}__local"))
+        carry = F.last(closing, ignorenulls=True).over(before)
+        carried[out] = F.col(f"{out}__local") + F.pow(F.lit(beta), F.col(f"__pos{size}") + 1.0) * F.coalesce(carry, F.lit(0.0))
+    return df.withColumns(carried).drop(*[f"{out}__local" for _, _, out in specs])
+
+
+def _drop_blocks(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c == "__row" or c.startswith("__blk") or c.startswith("__pos")])
 
 
 def _count_so_far(x: str) -> Column:
     return F.count(x).over(by_date().rowsBetween(Window.unboundedPreceding, 0)).cast("double")
 
 
+def _beta(span: int) -> float:
+    return 1.0 - 2.0 / (span + 1.0)
+
+
+def with_emas(df: DataFrame, x: str, spans: dict[str, int]) -> DataFrame:
+    """Adjusted exponential means of x, one per output name: sum beta^k x(t-k) / sum beta^k."""
+    df = ewm_sums(df, [(x, _beta(span), f"{out}__num") for out, span in spans.items()])
+    means = {}
+    for out, span in spans.items():
+        beta = _beta(span)
+        weight = (1.0 - F.pow(F.lit(beta), _count_so_far(x))) / (1.0 - beta)
+        means[out] = F.when(F.col(x).isNotNull(), F.col(f"{out}__num") / weight)
+    return _drop_blocks(df.withColumns(means).drop(*[f"{out}__num" for out in spans]))
+
+
 def with_ema(df: DataFrame, x: str, span: int, out: str) -> DataFrame:
-    """Adjusted exponential mean of x with span ``span``: sum beta^k x(t-k) / sum beta^k."""
-    beta = 1.0 - 2.0 / (span + 1.0)
-    df = ewm_sum(df, x, beta, f"{out}__num")
-    weight = (1.0 - F.pow(F.lit(beta), _count_so_far(x))) / (1.0 - beta)
-    return df.withColumn(out, F.when(F.col(x).isNotNull(), F.col(f"{out}__num") / weight)).drop(f"{out}__num")
+    """Adjusted exponential mean of x with span ``span``."""
+    return with_emas(df, x, {out: span})
 
 
 def with_ewma_volatility(df: DataFrame, span: int = 30) -> DataFrame:
     """Bias-corrected exponentially weighted std of returns, annualised."""
-    beta = 1.0 - 2.0 / (span + 1.0)
+    beta = _beta(span)
     df = df.withColumn("__ret_sq", F.col("ret") * F.col("ret"))
-    df = ewm_sum(df, "ret", beta, "__s1")
-    df = ewm_sum(df, "__ret_sq", beta, "__s2")
+    df = ewm_sums(df, [("ret", beta, "__s1"), ("__ret_sq", beta, "__s2")])
     m = _count_so_far("ret")
     w1 = (1.0 - F.pow(F.lit(beta), m)) / (1.0 - beta)
     w2 = (1.0 - F.pow(F.lit(beta * beta), m)) / (1.0 - beta * beta)
     var = ratio(F.col("__s2") * w1 - F.col("__s1") * F.col("__s1"), w1 * w1 - w2)
     vol = F.when((m >= 2) & F.col("ret").isNotNull(), F.sqrt(F.greatest(var, F.lit(0.0))) * SQRT_YEAR)
-    return df.withColumn(f"ewma_vol_{span}", vol).drop("__ret_sq", "__s1", "__s2")
+    return _drop_blocks(df.withColumn(f"ewma_vol_{span}", vol).drop("__ret_sq", "__s1", "__s2"))
 
 
 def with_garman_klass(df: DataFrame) -> DataFrame:
@@ -179,14 +221,12 @@ def with_sma(df: DataFrame, windows=MA_WINDOWS) -> DataFrame:
 
 
 def with_ema_set(df: DataFrame, windows=MA_WINDOWS) -> DataFrame:
-    for n in windows:
-        df = with_ema(df, "close", n, f"ema_{n}")
+    df = with_emas(df, "close", {f"ema_{n}": n for n in windows})
     return df.withColumns({f"price_to_ema_{n}": ratio(F.col("close"), F.col(f"ema_{n}")) for n in windows})
 
 
 def with_macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    df = with_ema(df, "close", fast, "__ema_fast")
-    df = with_ema(df, "close", slow, "__ema_slow")
+    df = with_emas(df, "close", {"__ema_fast": fast, "__ema_slow": slow})
     df = df.withColumn("macd", F.col("__ema_fast") - F.col("__ema_slow"))
     df = with_ema(df, "macd", signal, "macd_signal")
     return df.withColumn("macd_histogram", F.col("macd") - F.col("macd_signal")).drop("__ema_fast", "__ema_slow")
@@ -407,9 +447,8 @@ def with_sentiment_features(bars: DataFrame, vix_view: DataFrame, index_symbols=
 # ---------------------------------------------------------------------------- everything at once
 
 def indicator_table(bars: DataFrame, vix_view: DataFrame | None = None) -> DataFrame:
-    """All indicators of every bar; one exchange on symbol feeds every window."""
-    df = bars.repartition("symbol")
-    df = with_returns(df)
+    """All indicators of every bar; one exchange on symbol (see ``clean_bars``) feeds every window."""
+    df = with_returns(bars)
     df = with_realized_volatility(df)
     df = with_volatility_rank(df)
     df = with_ewma_volatility(df)

@@ -111,9 +111,17 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFr
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
-def clean_bars(raw: DataFrame) -> DataFrame:
-    """One bar per (symbol, bar_date): the good row with the latest ``loaded_at`` (an upsert)."""
-    good = validate_bars(raw).filter(F.col("reject_reason").isNull()).select(*BAR_COLUMNS)
+def clean_bars(raw: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One bar per (symbol, bar_date): the good row with the latest ``loaded_at`` (an upsert).
+
+    Bars are hash-partitioned by symbol once, before the de-duplication: every bar job then runs
+    its per-symbol windows on that same partitioning with no further exchange. The partition
+    count is fixed (default: the session's shuffle partitions) rather than left to adaptive
+    coalescing, because indicator stages are compute-heavy on few bytes and would otherwise be
+    collapsed into a single task.
+    """
+    n = partitions or int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    good = validate_bars(raw).filter(F.col("reject_reason").isNull()).select(*BAR_COLUMNS).repartition(n, "symbol")
     order = [F.col("loaded_at").desc()] + [F.col(c).desc_nulls_last() for c in ("close", "open", "high", "low", "volume", "dividend")]
     return latest_per_key(good, ["symbol", "bar_date"], order)
 
