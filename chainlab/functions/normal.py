@@ -65,7 +65,7 @@ def norm_pdf(x: Column) -> Column:
 
 
 def norm_cdf_scalar(x: float) -> float:
-    """Reference scalar form of the same CDF, for small driver-side helpers and tests."""
+    """Exact scalar form of the CDF (from math.erfc), for small driver-side helpers and tests."""
     return 0.5 * math.erfc(-x / math.sqrt(2.0))
 
 
