@@ -416,8 +416,8 @@ def with_stock_sentiment(df: DataFrame) -> DataFrame:
 def with_sentiment_features(bars: DataFrame, vix_view: DataFrame, index_symbols=("SPY",)) -> DataFrame:
     """Numeric sentiment scores, their composite and an extreme flag per bar.
 
-    The index reading joins only onto the index symbols' bars; it is one row per day, so the
-    join broadcasts. The composite averages the raw index level with the 0-to-1 scores, as the
+    The index reading joins only onto the index symbols' bars. It holds at most one row per
+    trading day (about 250 a year) whatever the number of symbols or quotes, so it is broadcast. The composite averages the raw index level with the 0-to-1 scores, as the
     scoring model expects.
     """
     df = with_stock_sentiment(bars)

@@ -184,7 +184,8 @@ def score_quotes(spark: SparkSession, root: str, model: str = "best") -> DataFra
 
 
 def model_store(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions on valid rows before saving and after loading each tree model in a new session."""
+    """Predictions on valid rows before saving and after loading in a new session: each tree model,
+    and the ensemble rebuilt from its stored weights and member models."""
     out_dir = run_folder(spark, "model_store")
     data, features = prepare(spark, root, out_dir)
     folder = os.path.join(out_dir, "models")
@@ -202,6 +203,15 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
         assert stored_features == features
         after = loaded.transform(reloaded_rows).select("quote_id", F.col("prediction").alias("predicted_after"))
         parts.append(before.join(after, "quote_id"))
+    if "ensemble" in fitted:
+        meta = mx.read_meta(fresh, folder, "ensemble")
+        members = {name: mx.load_model(folder, name) for name in meta["weights"]}
+        before = _score(fitted, "ensemble", valid).withColumnRenamed("predicted_mid", "predicted_before")
+        after = reloaded_rows.select("quote_id")
+        for name, model in members.items():
+            after = after.join(model.transform(reloaded_rows).select("quote_id", F.col("prediction").alias(name)), "quote_id")
+        blend = sum((F.col(m) * w for m, w in meta["weights"].items()), F.lit(0.0))
+        parts.append(before.join(after.select("quote_id", blend.alias("predicted_after")), "quote_id"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
