@@ -243,3 +243,33 @@ def mispriced_liquid_options(spark: SparkSession, root: str, top_n: int = 10) ->
         "quote_id", "symbol", "as_of", "expiration", "option_type", "strike", "mid_price", "bs_price", "deviation",
         "signal_strength", "recommendation", "rank")
 
+
+
+def option_chain_scan(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
+    """Clean quotes of each snapshot's nearest expiration, as the chain scan returns by default."""
+    from chainlab.sources.sinks import scan_option_chain
+
+    return scan_option_chain(spark, root, symbols).select(*CLEAN_QUOTE_COLUMNS)
+
+
+OPTION_CHAIN_SCAN_SQL = "WITH " + CLEAN_QUOTES_CTE + """
+SELECT quote_id, symbol, as_of, expiration, option_type, strike, bid, ask, last_price, volume, open_interest,
+       implied_vol, spot, last_trade_ts, received_at
+FROM clean_quotes c
+WHERE expiration = (SELECT min(expiration) FROM clean_quotes d WHERE d.symbol = c.symbol AND d.as_of = c.as_of)
+"""
+
+
+def snapshot_round_trip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Clean quotes written as snapshot files partitioned by symbol, type and expiration, read back."""
+    import os
+
+    from chainlab.session import run_folder
+    from chainlab.sources.sinks import read_snapshots, write_snapshots
+
+    out_dir = out_dir or run_folder(spark, "snapshot_round_trip")
+    path = os.path.join(out_dir, "quote_snapshots")
+    clean = ingest_option_quotes(spark, root)
+    write_snapshots(clean, path, ["symbol", "option_type", "expiration"])
+    back = read_snapshots(spark, path, schema=clean.schema)
+    return back.select(*CLEAN_QUOTE_COLUMNS)

@@ -29,3 +29,31 @@ def test_bars_latest_restatement_wins(spark, odd_dir):
     latest = good.groupBy("symbol", "bar_date").agg(F.max("loaded_at").alias("loaded_at"))
     assert clean.join(latest, ["symbol", "bar_date", "loaded_at"], "left_anti").count() == 0
     assert clean_bars(raw.unionByName(raw)).exceptAll(clean).count() == 0
+
+
+def test_scans_push_filters_down(spark, small_dir):
+    from chainlab.sources.sinks import scan_bars, scan_option_chain
+
+    bars = scan_bars(spark, small_dir, ["SPY"], "2024-01-01", "2024-06-30")
+    plan = bars._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "SPY" in plan
+    rows = bars.select("symbol", "bar_date").collect()
+    assert rows and all(r["symbol"] == "SPY" and str(r["bar_date"]) >= "2024-01-01" for r in rows)
+    chain = scan_option_chain(spark, small_dir, ["SPY"])
+    per_snapshot = chain.groupBy("as_of").agg(F.countDistinct("expiration").alias("n")).collect()
+    assert per_snapshot and all(r["n"] == 1 for r in per_snapshot)
+
+
+def test_union_and_snapshot_round_trip(spark, small_dir, scratch_dir):
+    from chainlab.sources.sinks import read_snapshots, union_chains, write_snapshots
+
+    clean = clean_quotes(read_table(spark, small_dir, "option_quotes"), keep_extra=False)
+    calls = clean.filter(F.col("option_type") == "call").drop("implied_vol")
+    puts = clean.filter(F.col("option_type") == "put")
+    both = union_chains([calls, puts])
+    assert both.count() == clean.count()
+    assert both.filter((F.col("option_type") == "call") & F.col("implied_vol").isNotNull()).count() == 0
+    path = f"{scratch_dir}/snapshots"
+    write_snapshots(clean, path, ["symbol", "option_type"], fmt="csv")
+    back = read_snapshots(spark, path, schema=clean.schema, fmt="csv", partition_by=["symbol", "option_type"])
+    assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
