@@ -94,14 +94,3 @@ def with_black_scholes(
     outputs = {name: F.when(s.isNotNull(), col) for name, col in outputs.items()}
     hidden = [c_ for c_ in staged.columns if c_.startswith("__bs_")]
     return staged.withColumns(outputs).drop(*hidden)
-
-
-def price_column_expr(spot: Column, strike: Column, years: Column, sigma: Column, sign: Column,
-                      rate: float = RISK_FREE_RATE, floor: bool = True) -> Column:
-    """Single-expression price, for use inside other expressions (e.g. shocked repricing)."""
-    sqrt_t = F.sqrt(years)
-    d1 = F.try_divide(F.log(F.try_divide(spot, strike)) + (F.lit(rate) + sigma * sigma / 2.0) * years, sigma * sqrt_t)
-    d2 = d1 - sigma * sqrt_t
-    raw = sign * (spot * norm_cdf(sign * d1) - strike * F.exp(-F.lit(rate) * years) * norm_cdf(sign * d2))
-    valid = (spot > 0) & (strike > 0) & (years > 0) & (sigma > 0) & sign.isNotNull()
-    return F.when(valid, F.greatest(raw, F.lit(PRICE_FLOOR)) if floor else raw)

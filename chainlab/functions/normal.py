@@ -64,11 +64,6 @@ def norm_pdf(x: Column) -> Column:
     return F.exp(-x * x / 2.0) / _SQRT_2PI
 
 
-def norm_cdf_scalar(x: float) -> float:
-    """Exact scalar form of the CDF (from math.erfc), for small driver-side helpers and tests."""
-    return 0.5 * math.erfc(-x / math.sqrt(2.0))
-
-
 def norm_cdf_np(x):
     """The same rational approximation over NumPy arrays, for vectorised Python workers."""
     import numpy as np
