@@ -140,6 +140,11 @@ def training_table(features: DataFrame) -> DataFrame:
     # Global fallbacks for chains with no value: approximate medians (bounded-memory sketches,
     # one aggregate pass over all feature columns at once).
     row = liquid.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, 10000).alias(c) for c in cols]).first()
-    imputed = q.median_impute(liquid, cols, {c: row[c] for c in cols}, suffix="__m")
-    out = imputed.drop(*cols).withColumnsRenamed({f"{c}__m": c for c in cols})
+    # hist_* columns hold one value per snapshot, so a chain median would only repeat it: they
+    # take the global median directly, and only quote-level columns need the chain window.
+    per_quote = [c for c in cols if not c.startswith("hist_")]
+    imputed = q.median_impute(liquid, per_quote, {c: row[c] for c in per_quote}, suffix="__m")
+    filled = {f"{c}__m": F.coalesce(F.col(c).cast("double"), F.lit(row[c]).cast("double"))
+              for c in cols if c.startswith("hist_")}
+    out = imputed.withColumns(filled).drop(*cols).withColumnsRenamed({f"{c}__m": c for c in cols})
     return out.select("quote_id", "symbol", "as_of", "expiration", "option_type", "label", *cols)
