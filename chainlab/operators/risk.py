@@ -43,11 +43,6 @@ def latest_mark_quotes(quotes: DataFrame, mark_time=None) -> DataFrame:
     )
 
 
-def default_mark_time(quotes: DataFrame):
-    """The latest snapshot time in the quote table."""
-    return quotes.agg(F.max("as_of")).first()[0]
-
-
 def matched_positions(positions: DataFrame, marks: DataFrame) -> DataFrame:
     return positions.join(marks, CONTRACT_KEY, "inner")
 

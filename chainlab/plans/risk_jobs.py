@@ -46,7 +46,7 @@ FROM clean_quotes q ASOF LEFT JOIN clean_bars b
 def _book(spark: SparkSession, root: str, mark_time=None):
     quotes = tables.quotes(spark, root)
     positions = tables.raw(spark, root, "book_positions")
-    mark_time = mark_time if mark_time is not None else risk.default_mark_time(quotes)
+    # Without a mark time every quote is at or before the latest snapshot, so no filter is needed.
     return positions, risk.latest_mark_quotes(quotes, mark_time)
 
 
