@@ -30,27 +30,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 
+def _same_key(batch: pd.DataFrame, group: list[str], key: tuple) -> np.ndarray:
+    mask = np.ones(len(batch), dtype=bool)
+    for g, v in zip(group, key):
+        col = batch[g]
+        mask &= (col.isna() & pd.isna(v)).to_numpy() if pd.isna(v) else (col == v).fillna(False).to_numpy()
+    return mask
+
+
 def _local_sums(group: list[str], values: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pid = TaskContext.get().partitionId()
-        carry_key = None
-        carry = np.zeros(len(values))
+        carry_key, carry = None, np.zeros(len(values))
         for batch in batches:
             if batch.empty:
                 continue
-            keys = list(zip(*(batch[g] for g in group))) if group else [()] * len(batch)
-            vals = batch[values].to_numpy(dtype=float)
-            vals = np.where(np.isnan(vals), 0.0, vals)
-            out = np.empty_like(vals)
-            for i, key in enumerate(keys):
-                if key != carry_key:
-                    carry_key = key
-                    carry = np.zeros(len(values))
-                carry = carry + vals[i]
-                out[i] = carry
+            vals = batch[values].astype(float).fillna(0.0)
+            if group:
+                cums = vals.groupby([batch[g] for g in group], sort=False, dropna=False).cumsum().to_numpy()
+                first = tuple(batch[g].iloc[0] for g in group)
+                if carry_key is not None and _same_key(batch, group, carry_key)[0]:
+                    # Rows arrive sorted by group, so the carried group is the batch's first run of rows.
+                    cums[_same_key(batch, group, first)] += carry
+                last = tuple(batch[g].iloc[-1] for g in group)
+            else:
+                cums = vals.cumsum().to_numpy() + carry
+                last = ()
+            carry_key, carry = last, cums[-1].copy()
             res = batch.copy()
             for j, v in enumerate(values):
-                res[f"{v}__local"] = out[:, j]
+                res[f"{v}__local"] = cums[:, j]
             res["__pid"] = pid
             yield res
 
@@ -69,7 +78,8 @@ def running_sums(df: DataFrame, group: list[str], order: list[str], values: list
     fields = list(ordered.schema.fields) + [StructField(f"{v}__local", DoubleType()) for v in values] + [
         StructField("__pid", LongType())]
     local = ordered.mapInPandas(_local_sums(group, values), StructType(fields))
-    totals = local.groupBy("__pid", *group).agg(*[F.max(f"{v}__local").alias(f"{v}__total") for v in values])
+    last = F.struct(*order)
+    totals = local.groupBy("__pid", *group).agg(*[F.max_by(f"{v}__local", last).alias(f"{v}__total") for v in values])
     before = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "__pid", *group, *[F.coalesce(F.sum(f"{v}__total").over(before), F.lit(0.0)).alias(f"{v}__offset") for v in values]
