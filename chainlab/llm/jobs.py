@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from chainlab.llm import simhash, toxicity as tox
+from chainlab.llm import sentence_dedup, simhash, toxicity as tox
 
 TOXIC_FROM = 0.7
 
@@ -29,3 +29,10 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash over four-word shingles and its group of near-duplicates within four bits."""
     found = simhash.near_duplicates(read(spark, root, "documents"), words_each=4, distance=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the passages cut that stand earlier in the corpus, and how much was cut."""
+    documents = read(spark, root, "documents")
+    cut = sentence_dedup.remove_repeats(documents.select("doc_id", "text"))
+    return cut.select("doc_id", "text", "removed_words", "removed_sentences")
