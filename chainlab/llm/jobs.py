@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from chainlab.llm import sentence_dedup, simhash, toxicity as tox
+from chainlab.llm import decontamination, sentence_dedup, simhash, toxicity as tox
 
 TOXIC_FROM = 0.7
 
@@ -36,3 +36,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     documents = read(spark, root, "documents")
     cut = sentence_dedup.remove_repeats(documents.select("doc_id", "text"))
     return cut.select("doc_id", "text", "removed_words", "removed_sentences")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each document that holds a benchmark item, verbatim or lightly edited, with the item and its edits."""
+    return decontamination.find_leaks(read(spark, root, "documents"), read(spark, root, "benchmark"))
