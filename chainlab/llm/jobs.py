@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from chainlab.llm import decontamination, sentence_dedup, simhash, toxicity as tox
+from chainlab.llm import decontamination, license_scan, sentence_dedup, simhash, toxicity as tox
 
 TOXIC_FROM = 0.7
 
@@ -41,3 +41,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Each document that holds a benchmark item, verbatim or lightly edited, with the item and its edits."""
     return decontamination.find_leaks(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's license mentions: their number, first and last place, and labels."""
+    return license_scan.scan_licenses(read(spark, root, "documents"))
