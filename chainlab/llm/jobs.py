@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from chainlab.llm import decontamination, license_scan, sentence_dedup, simhash, toxicity as tox
+from chainlab.llm import decontamination, license_scan, sentence_dedup, sentencepiece_codec, simhash, toxicity as tox
 
 TOXIC_FROM = 0.7
 
@@ -46,3 +48,12 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def licenses(spark: SparkSession, root: str) -> DataFrame:
     """Every document's license mentions: their number, first and last place, and labels."""
     return license_scan.scan_licenses(read(spark, root, "documents"))
+
+
+def token_ids(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """Every document as SentencePiece token ids. The model is by default the 32,000-piece one in the folder TOKENIZER_DIR names."""
+    return sentencepiece_codec.encode(read(spark, root, "documents"), model_file or default_model())
+
+
+def default_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
