@@ -6,10 +6,19 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from chainlab.llm import decontamination, license_scan, sentence_dedup, sentencepiece_codec, simhash, toxicity as tox
+from chainlab.llm import decontamination, html_text, license_scan, sentence_dedup, sentencepiece_codec, simhash, toxicity as tox, url_filter
 
 TOXIC_FROM = 0.7
 
+#: Sections of sites that editors have decided on.
+URL_RULES = (
+    url_filter.Rule("allow", "org/"),
+    url_filter.Rule("block", "example.org/es/"),
+    url_filter.Rule("block", "example.org/en/1"),
+    url_filter.Rule("allow", "com/fr/"),
+    url_filter.Rule("block", "com/de/"),
+)
+
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
@@ -57,3 +66,13 @@ def token_ids(spark: SparkSession, root: str, model_file: str | None = None) ->
 
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's URL judged by the editors' rules, else by the words of its host and path."""
+    return url_filter.judge_urls(read(spark, root, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of every page."""
+    return html_text.extract_text(read(spark, root, "pages"))
