@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from chainlab.llm.text import ALNUM, LOWER, Chunk, chunks, gram_hashes, span_hashes, word_bounds
+from chainlab.session import cut_lineage
 
 LONGEST = 20
 _SPACE = np.zeros(256, bool)
@@ -79,7 +80,8 @@ def repeated_runs(documents: DataFrame, length: int, *, id_col: str = "doc_id",
     only those found more than once are joined back.
     """
     runs = sentence_runs(documents, length, id_col=id_col, text_col=text_col)
-    found = runs.groupBy("run").agg(F.count("*").alias("copies"), F.min(F.struct("id", "place")).alias("first")).where("copies > 1")
+    counted = runs.groupBy("run").agg(F.count("*").alias("copies"), F.min(F.struct("id", "place")).alias("first"))
+    found = cut_lineage(counted.where("copies > 1"))  # dealt out anew, so that Spark can split the places of a frequent run
     again = runs.join(found.select("run", "first"), "run").where(~F.struct("id", "place").eqNullSafe(F.col("first")))
     return again.groupBy("id").agg(F.collect_list(F.struct("place", "run")).alias("runs"))
 
