@@ -76,8 +76,10 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     while not seen.where("up IS NOT NULL").isEmpty() and 1 << len(steps) <= most:
         steps.append(seen.where("up IS NOT NULL").select("tree_id", "message_id", "up"))
         above = seen.select(F.col("tree_id").alias("t"), F.col("message_id").alias("m"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("length").alias("further"))
-        joined = seen.join(above, seen["tree_id"].eqNullSafe(above["t"]) & (seen["up"] == above["m"]), "left")
-        seen = cut_lineage(joined.select("tree_id", "message_id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"), (F.col("length") + F.coalesce("further", F.lit(0))).alias("length")))
+        open_ends = seen.where("up IS NOT NULL")
+        joined = open_ends.join(above, open_ends["tree_id"].eqNullSafe(above["t"]) & (open_ends["up"] == above["m"]))
+        further = joined.select("tree_id", "message_id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("length") + F.col("further")).alias("length"))
+        seen = cut_lineage(seen.where("up IS NULL").union(further))  # messages that have reached their root are not joined again
     rooted = seen.where("up IS NULL")
     leaves = rooted.join(answered, same(rooted, answered, "message_id", "message_id"), "left_anti").withColumn("branch_score", F.col("total") / F.col("length"))
     ranked = leaves.withColumn("rank", F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("branch_score"), "message_id")))
