@@ -23,7 +23,7 @@ BAR_ID_COLUMNS = {"symbol", "bar_date", "open", "high", "low", "close", "volume"
 LEAKY = {"bid", "ask", "mid_price", "spread", "spread_pct", "price_deviation", "abs_price_deviation", "last_price",
          "change", "percent_change", "label"}
 ID_COLUMNS = {"quote_id", "symbol", "as_of", "expiration", "option_type", "contract_symbol", "received_at",
-              "last_trade_ts", "hist_bar_date", "in_the_money", "snapshot_date", "position", "split"}
+              "last_trade_ts", "hist_bar_date", "in_the_money", "snapshot_date", "position", "row_index", "split"}
 
 
 def long_form(df: DataFrame, columns: list[str], key: str = "quote_id") -> DataFrame:
@@ -85,7 +85,8 @@ def f_scores(df: DataFrame, candidates: list[str], target: str, k: int) -> DataF
         for i, c in enumerate(candidates)
     ])).alias("s")).select("__n", "__vy", "s.*")
     rho2 = F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("__vy"))
-    f = F.when((F.col("vx") > 0) & (F.col("__vy") > 0), F.try_divide(rho2, 1.0 - rho2) * (F.col("__n") - 2)).otherwise(0.0)
+    perfect = F.when(rho2 >= 1 - 1e-12, F.lit(float("inf")))  # ranks before every other score
+    f = F.when((F.col("vx") > 0) & (F.col("__vy") > 0), F.coalesce(perfect, F.try_divide(rho2, 1.0 - rho2) * (F.col("__n") - 2))).otherwise(0.0)
     per = per.withColumn("f_score", F.coalesce(f, F.lit(0.0)))
     # One row per candidate column: ranking them is a window over a handful of rows.
     w = Window.orderBy(F.col("f_score").desc(), F.col("pos"))

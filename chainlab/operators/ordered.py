@@ -84,7 +84,11 @@ def running_sums(df: DataFrame, group: list[str], order: list[str], values: list
     offsets = totals.select(
         "__pid", *group, *[F.coalesce(F.sum(f"{v}__total").over(before), F.lit(0.0)).alias(f"{v}__offset") for v in values]
     )
-    joined = local.join(offsets, ["__pid", *group], "inner")
+    offsets = offsets.withColumnsRenamed({c: f"{c}__of" for c in ["__pid", *group]})
+    same = F.lit(True)
+    for c in ["__pid", *group]:  # NULL is a group of its own
+        same = same & local[c].eqNullSafe(offsets[f"{c}__of"])
+    joined = local.join(offsets, same).drop(*[f"{c}__of" for c in group], "__pid__of")
     return joined.withColumns(
         {f"{v}{suffix}": F.col(f"{v}__local") + F.col(f"{v}__offset") for v in values}
     ).drop("__pid", *[f"{v}__local" for v in values], *[f"{v}__offset" for v in values])

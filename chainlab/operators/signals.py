@@ -129,22 +129,26 @@ SUMMARY_DIMENSIONS = ("recommendation", "signal_strength", "symbol")
 def signal_summary(signals: DataFrame) -> DataFrame:
     """Counts and mean confidence overall (dimension all) and per recommendation, strength and symbol.
 
-    One pass with grouping sets; partial aggregation runs before the exchange. An empty input
-    still yields the ``all`` row with count 0.
+    Partial aggregation runs before the exchange. An empty input still yields the ``all`` row with
+    count 0, which is why that row is a global aggregate and not one of the grouping sets.
     """
-    agg = signals.groupingSets(
-        [[], [F.col("recommendation")], [F.col("signal_strength")], [F.col("symbol")]],
-        "recommendation", "signal_strength", "symbol",
-    ).agg(
+    measures = [
         F.count("*").alias("signal_count"),
         F.avg("confidence").alias("mean_confidence"),
         F.count_if(F.col("signal_strength") == "strong").alias("strong_count"),
+    ]
+    overall = signals.agg(*measures).select(
+        F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value"), "signal_count", "mean_confidence", "strong_count")
+    agg = signals.groupingSets(
+        [[F.col("recommendation")], [F.col("signal_strength")], [F.col("symbol")]],
+        "recommendation", "signal_strength", "symbol",
+    ).agg(
+        *measures,
         F.grouping_id().alias("__gid"),
     )
     # grouping_id bits: recommendation (4), signal_strength (2), symbol (1); set = rolled up.
     dim = (
-        F.when(F.col("__gid") == 7, "all")
-        .when(F.col("__gid") == 3, "recommendation")
+        F.when(F.col("__gid") == 3, "recommendation")
         .when(F.col("__gid") == 5, "signal_strength")
         .when(F.col("__gid") == 6, "symbol")
     )
@@ -153,7 +157,8 @@ def signal_summary(signals: DataFrame) -> DataFrame:
         .when(F.col("__gid") == 5, F.col("signal_strength"))
         .when(F.col("__gid") == 6, F.col("symbol"))
     )
-    return agg.select(dim.alias("dimension"), val.cast("string").alias("value"), "signal_count", "mean_confidence", "strong_count")
+    return overall.union(
+        agg.select(dim.alias("dimension"), val.cast("string").alias("value"), "signal_count", "mean_confidence", "strong_count"))
 
 
 def tradable_signals(signals: DataFrame, start=None, end=None, min_confidence: float = 0.6) -> DataFrame:

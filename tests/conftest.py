@@ -15,6 +15,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .appName("chainlab-tests")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
