@@ -26,7 +26,7 @@ from chainlab.session import cut_lineage
 TERM_BYTES = 5
 PRIOR_WORDS = 100.0  # spread over the terms by their share of the corpus
 PRIOR_EACH = 0.2
-MIN_Z = 3.0
+MIN_Z = 2.5
 CONFIDENCE = 1.96
 DRIFT = 0.05
 MAX_TERMS = 50_000
