@@ -153,3 +153,90 @@ def worst_scenario(stress: DataFrame) -> DataFrame:
         F.col("__w.price_shock").alias("worst_price_shock"),
         F.col("__w.vol_shock").alias("worst_vol_shock"),
     )
+
+
+def scenario_pnl(positions: DataFrame, marks: DataFrame, moves: DataFrame) -> DataFrame:
+    """P&L of each book on every date of ``moves`` (symbol, bar_date, ret), its underlyings moved by that day's returns.
+
+    One row per book and date, with the book's ``n_positions``. An underlying without a return on a
+    date stays where it is. The returns travel as one array per symbol, and both it and the list of
+    dates are bounded by the calendar. Positions are repriced where their book's sums begin, so only
+    sums per book and date are exchanged.
+    """
+    held = matched_positions(positions, marks.filter(F.col("implied_vol").isNotNull()))
+    moves = moves.filter(F.col("ret").isNotNull())
+    dates = sorted(r[0] for r in moves.select("bar_date").distinct().collect())
+    by_symbol = moves.groupBy("symbol").agg(F.collect_list(F.struct("bar_date", "ret")).alias("__moves"))
+    df = held.join(by_symbol, "symbol").select(
+        "portfolio_id", "quantity", "strike", "option_type", "spot", "implied_vol", "time_to_expiry", "bs_price",
+        F.inline("__moves"))
+    df = with_black_scholes(
+        df,
+        spot=F.col("spot") * (1.0 + F.col("ret")),
+        strike=F.col("strike"),
+        years=F.greatest(F.col("time_to_expiry"), F.lit(MIN_TIME_TO_EXPIRY)),
+        sigma=F.greatest(F.col("implied_vol"), F.lit(MIN_VOLATILITY)),
+        sign=F.coalesce(call_put_sign(F.col("option_type")), F.lit(1.0)),
+        price_col="moved_price",
+    )
+    pnl = df.groupBy("portfolio_id", "bar_date").agg(
+        F.sum(CONTRACT_MULTIPLIER * F.col("quantity") * (F.col("moved_price") - F.col("bs_price"))).alias("pnl"))
+    books = held.groupBy("portfolio_id").agg(F.count("*").alias("n_positions"))
+    every = F.lit(dates) if dates else F.array().cast("array<date>")
+    grid = books.withColumn("bar_date", F.explode_outer(every))
+    # A book without positions that moved on a date neither gains nor loses.
+    full = grid.join(pnl, ["portfolio_id", "bar_date"], "left")
+    return full.withColumn("pnl", F.when(F.col("bar_date").isNotNull(), F.coalesce("pnl", F.lit(0.0))))
+
+
+def value_at_risk(pnl: DataFrame, tail: float = 0.05) -> DataFrame:
+    """Per book, the loss at the edge of the worst ``tail`` of its scenarios, their mean loss and the worst P&L.
+
+    The tail holds a whole number of scenarios, rounded up. Without scenarios the figures are NULL.
+    """
+    book = Window.partitionBy("portfolio_id")
+    ranked = pnl.withColumns({
+        "__rank": F.row_number().over(book.orderBy(F.col("pnl").asc_nulls_last(), "bar_date")),
+        "n_scenarios": F.count("bar_date").over(book),
+    })
+    # Rounded before the ceiling: 0.05 * 100 must give 5 scenarios, not 6.
+    in_tail = F.col("__rank") <= F.greatest(F.ceil(F.round(F.col("n_scenarios") * tail, 9)), F.lit(1))
+    return ranked.filter(in_tail).groupBy("portfolio_id").agg(
+        F.first("n_positions").alias("n_positions"),
+        F.first("n_scenarios").alias("n_scenarios"),
+        (-F.max("pnl")).alias("value_at_risk"),
+        (-F.avg("pnl")).alias("expected_shortfall"),
+        F.min("pnl").alias("worst_pnl"),
+    )
+
+
+def pnl_attribution(positions: DataFrame, quotes: DataFrame, mark_time=None) -> DataFrame:
+    """Each book's P&L since the last earlier day its contracts were quoted, explained by the Greeks of that day.
+
+    Per contract only the last near-the-money quote of its two latest dates is kept, before positions
+    are joined. Positions without both quotes, or without a volatility in either, are left out.
+    """
+    df = near_money(quotes)
+    if mark_time is not None:
+        df = df.filter(F.col("as_of") <= F.lit(mark_time).cast("timestamp_ntz"))
+    day = F.to_date("as_of")
+    last = df.groupBy(*CONTRACT_KEY, day.alias("day")).agg(
+        F.max_by(F.struct("as_of", "spot", "implied_vol", "bid", "ask"), "as_of").alias("__q"))
+    back = Window.partitionBy(*CONTRACT_KEY).orderBy(F.col("day").desc())
+    two = last.withColumns({"__age": F.row_number().over(back), "__now": F.lag("__q").over(back)}).filter("__age = 2")
+    then = two.select(*CONTRACT_KEY, "__q.*", "__now", "day").filter(
+        F.col("implied_vol").isNotNull() & F.col("__now.implied_vol").isNotNull())
+    priced = batch_pricing(then)
+    w = CONTRACT_MULTIPLIER * F.col("quantity")
+    moved = F.col("__now.spot") - F.col("spot")
+    held = positions.select("portfolio_id", "quantity", *CONTRACT_KEY).join(priced, CONTRACT_KEY).withColumns({
+        "total_pnl": w * (mid_price(F.col("__now.bid"), F.col("__now.ask")) - mid_price()),
+        "delta_pnl": w * F.col("bs_delta") * moved,
+        "gamma_pnl": w * F.col("bs_gamma") * moved * moved / 2.0,
+        "vega_pnl": 100.0 * w * F.col("bs_vega") * (F.col("__now.implied_vol") - F.col("implied_vol")),
+        "theta_pnl": w * F.col("bs_theta") * F.datediff(F.to_date("__now.as_of"), F.col("day")),
+    })
+    parts = ["total_pnl", "delta_pnl", "gamma_pnl", "vega_pnl", "theta_pnl"]
+    books = held.groupBy("portfolio_id").agg(F.count("*").alias("n_positions"), *[F.sum(p).alias(p) for p in parts])
+    explained = sum((F.col(p) for p in parts[2:]), F.col(parts[1]))
+    return books.withColumn("unexplained_pnl", F.col("total_pnl") - explained)

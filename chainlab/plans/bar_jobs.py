@@ -6,13 +6,17 @@ state the same results in plain SQL over the landed tables and serve as cross-ch
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
 
 from chainlab.operators import bars as b
 from chainlab.plans import tables
 from chainlab.plans.tables import CLEAN_BARS_CTE, CLEAN_VIX_CTE
-from chainlab.sources.ingest import BAR_COLUMNS, VIX_COLUMNS
+from chainlab.session import run_folder
+from chainlab.sources import sinks
+from chainlab.sources.ingest import BAR_COLUMNS, VIX_COLUMNS, clean_bars, clean_vix, quarantined_bars, quarantined_vix
+from chainlab.sources.stores import merge_table
 
 KEY = ["symbol", "bar_date"]
 
@@ -21,21 +25,43 @@ def _bars(spark: SparkSession, root: str) -> DataFrame:
     return tables.bars(spark, root)
 
 
-def ingest_daily_bars(spark: SparkSession, root: str) -> DataFrame:
-    """One bar per (symbol, bar_date): the latest good restatement."""
-    return _bars(spark, root).select(*BAR_COLUMNS)
+def ingest_daily_bars(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge delivered bars into the bar table of ``store``: per (symbol, bar_date) the latest good restatement."""
+    store = store or run_folder(spark, "ingest_daily_bars")
+    return merge_table(tables.raw(spark, root, "daily_bars"), store, "daily_bars", BAR_COLUMNS, clean_bars, quarantined_bars)
 
 
 INGEST_DAILY_BARS_SQL = "WITH " + CLEAN_BARS_CTE + "SELECT * FROM clean_bars"
 
 
-def ingest_vix_daily(spark: SparkSession, root: str) -> DataFrame:
-    return tables.vix(spark, root).select(*VIX_COLUMNS)
+def ingest_vix_daily(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge delivered index days into the index table of ``store``, one valid row per day."""
+    store = store or run_folder(spark, "ingest_vix_daily")
+    return merge_table(tables.raw(spark, root, "vix_daily"), store, "vix_daily", VIX_COLUMNS, clean_vix, quarantined_vix)
 
 
 INGEST_VIX_DAILY_SQL = "WITH " + CLEAN_VIX_CTE + "SELECT * FROM clean_vix"
 
 
+# The symbols followed by default.
+DEFAULT_SYMBOLS = ("AAPL", "GOOGL", "MSFT", "TSLA", "SPY")
+
+
+def scan_bars(spark: SparkSession, root: str, symbols=DEFAULT_SYMBOLS, years: int = 2, months: int = 0, days: int = 0,
+              end: dt.date | None = None) -> DataFrame:
+    """Clean bars of the chosen symbols over the trailing period up to ``end``, by default the latest clean bar."""
+    if end is None:
+        end = sinks.latest_bar_date(spark, root)
+    return sinks.scan_bars(spark, root, symbols, sinks.period_start(end, years, months, days), end).select(
+        *KEY, "open", "high", "low", "close", "volume", "dividend")
+
+
+SCAN_BARS_SQL = "WITH " + CLEAN_BARS_CTE + """
+SELECT symbol, bar_date, open, high, low, close, volume, dividend FROM clean_bars
+WHERE symbol IN ('AAPL', 'GOOGL', 'MSFT', 'TSLA', 'SPY') AND bar_date >= (SELECT max(bar_date) FROM clean_bars) - INTERVAL 2 YEAR
+"""
+
+
 def returns(spark: SparkSession, root: str) -> DataFrame:
     return b.with_returns(_bars(spark, root)).select(*KEY, "ret", "log_return")
 

@@ -6,18 +6,30 @@ state the same results in plain SQL over the landed tables and serve as cross-ch
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlab.operators import pricing, quotes as q
+from chainlab.operators.signals import classify_deviation, drop_weak, top_by_deviation
 from chainlab.plans import tables
 from chainlab.plans.tables import CLEAN_QUOTES_CTE
-from chainlab.sources.ingest import CLEAN_QUOTE_COLUMNS, clean_quotes
+from chainlab.session import run_folder
+from chainlab.sources import stores
+from chainlab.sources.ingest import CLEAN_QUOTE_COLUMNS, CONTRACT_KEY
+from chainlab.sources.sinks import read_snapshots, scan_option_chain, write_snapshots
+
 
+def ingest_option_quotes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Add the raw quotes to the clean quote table of ``store``, by snapshot date, and return that table.
 
-def ingest_option_quotes(spark: SparkSession, root: str) -> DataFrame:
-    """The clean quote table: validated, normalised, one row per delivered quote."""
-    return clean_quotes(tables.raw(spark, root, "option_quotes"), keep_extra=False).select(*CLEAN_QUOTE_COLUMNS)
+    Bad rows go to the quarantine table with a reason. Running it again adds nothing new.
+    """
+    store = store or run_folder(spark, "ingest_option_quotes")
+    batch_id = max(stores.versions(spark, os.path.join(store, "clean_quotes")), default=-1) + 1
+    stores.append_quotes(tables.raw(spark, root, "option_quotes"), store, batch_id)
+    return stores.read_quotes(spark, store)
 
 
 INGEST_OPTION_QUOTES_SQL = "WITH " + CLEAN_QUOTES_CTE + """
@@ -233,8 +245,6 @@ def monte_carlo_valuation(spark: SparkSession, root: str, n_paths: int = 100_000
 
 def mispriced_liquid_options(spark: SparkSession, root: str, top_n: int = 10) -> DataFrame:
     """Per snapshot, the liquid near-the-money quotes most mispriced against Black-Scholes."""
-    from chainlab.operators.signals import classify_deviation, drop_weak, top_by_deviation
-
     df = q.near_money(tables.quotes(spark, root)).filter(F.col("implied_vol").isNotNull())
     df = pricing.batch_pricing(df).withColumn("mid_price", q.mid_price())
     df = df.withColumn("deviation", F.try_divide(F.col("bs_price") - F.col("mid_price"), F.col("mid_price")))
@@ -244,11 +254,29 @@ def mispriced_liquid_options(spark: SparkSession, root: str, top_n: int = 10) ->
         "signal_strength", "recommendation", "rank")
 
 
+def signal_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Each mispriced liquid contract followed to its next liquid quote: what the signal really earned.
+
+    Entry and exit come from one pass over a contract's liquid quotes in time order.
+    """
+    following = Window.partitionBy(*CONTRACT_KEY).orderBy("as_of")
+    df = q.liquid(tables.quotes(spark, root)).withColumn("mid_price", q.mid_price())
+    df = df.withColumns({
+        "exit_quote_id": F.lead("quote_id").over(following),
+        "exit_as_of": F.lead("as_of").over(following),
+        "exit_mid": F.lead("mid_price").over(following),
+    })
+    df = pricing.batch_pricing(q.near_money(df).filter(F.col("implied_vol").isNotNull()))
+    df = df.withColumn("deviation", F.try_divide(F.col("bs_price") - F.col("mid_price"), F.col("mid_price")))
+    df = drop_weak(classify_deviation(df))
+    change = F.try_divide(F.col("exit_mid") - F.col("mid_price"), F.col("mid_price"))
+    df = df.withColumn("realised_return", F.when(F.col("side") == "long", change).otherwise(-change))
+    return df.select("quote_id", "side", "signal_strength", "deviation", "mid_price", "exit_quote_id", "exit_as_of", "exit_mid",
+                     "realised_return", (F.col("realised_return") > 0).alias("profitable"))
+
 
 def option_chain_scan(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
     """Clean quotes of each snapshot's nearest expiration, as the chain scan returns by default."""
-    from chainlab.sources.sinks import scan_option_chain
-
     return scan_option_chain(spark, root, symbols).select(*CLEAN_QUOTE_COLUMNS)
 
 
@@ -261,15 +289,8 @@ WHERE expiration = (SELECT min(expiration) FROM clean_quotes d WHERE d.symbol =
 
 
 def snapshot_round_trip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Clean quotes written as snapshot files partitioned by symbol, type and expiration, read back."""
-    import os
-
-    from chainlab.session import run_folder
-    from chainlab.sources.sinks import read_snapshots, write_snapshots
-
-    out_dir = out_dir or run_folder(spark, "snapshot_round_trip")
-    path = os.path.join(out_dir, "quote_snapshots")
-    clean = ingest_option_quotes(spark, root)
-    write_snapshots(clean, path, ["symbol", "option_type", "expiration"])
-    back = read_snapshots(spark, path, schema=clean.schema)
-    return back.select(*CLEAN_QUOTE_COLUMNS)
+    """Clean quotes written as snapshot files partitioned by snapshot date, read back."""
+    path = os.path.join(out_dir or run_folder(spark, "snapshot_round_trip"), "quote_snapshots")
+    clean = tables.quotes(spark, root).select(*CLEAN_QUOTE_COLUMNS, F.to_date("as_of").alias("snapshot_date"))
+    write_snapshots(clean, path, ["snapshot_date"])
+    return read_snapshots(spark, path, schema=clean.schema).select(*CLEAN_QUOTE_COLUMNS)

@@ -6,15 +6,19 @@ state the same results in plain SQL over the landed tables and serve as cross-ch
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlab.operators import asof, risk, surface
+from chainlab.operators.bars import with_returns
 from chainlab.operators.pricing import batch_pricing
 from chainlab.operators.quotes import mid_price, near_money
 from chainlab.operators.signals import classify_deviation, drop_weak
 from chainlab.plans import tables
 from chainlab.plans.tables import CLEAN_BARS_CTE, CLEAN_QUOTES_CTE
+from chainlab.session import run_folder
 from chainlab.sources.ingest import normalise_option_type, parse_expiration
 
 
@@ -75,6 +79,25 @@ def stress_test(spark: SparkSession, root: str, mark_time=None) -> DataFrame:
     return risk.stress_test(positions, marks)
 
 
+def book_value_at_risk(spark: SparkSession, root: str, mark_time=None, out_dir: str | None = None) -> DataFrame:
+    """One-day value at risk and expected shortfall of each book under every past day's returns.
+
+    The P&L of each book and scenario date is written under ``out_dir``.
+    """
+    if mark_time is None:
+        mark_time = tables.raw(spark, root, "option_quotes").agg(F.max("as_of")).first()[0]
+    positions, marks = _book(spark, root, mark_time)
+    moves = with_returns(tables.bars(spark, root)).filter(asof.bar_visible_at() <= F.lit(mark_time).cast("timestamp_ntz"))
+    path = os.path.join(out_dir or run_folder(spark, "book_value_at_risk"), "scenario_pnl")
+    risk.scenario_pnl(positions, marks, moves).write.mode("overwrite").parquet(path)
+    return risk.value_at_risk(spark.read.parquet(path))
+
+
+def pnl_attribution(spark: SparkSession, root: str, mark_time=None) -> DataFrame:
+    """Each book's latest profit or loss explained by moves in spot, volatility and time."""
+    return risk.pnl_attribution(tables.raw(spark, root, "book_positions"), tables.quotes(spark, root), mark_time)
+
+
 # Contract marks in SQL, shared by the book checks: latest near-the-money liquid quote per contract.
 _MARKS_CTE = "WITH " + CLEAN_QUOTES_CTE + """,
 nm AS (SELECT * FROM clean_quotes WHERE volume > 0 AND bid > 0 AND ask > 0 AND strike / NULLIF(spot, 0) BETWEEN 0.8 AND 1.2

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from functools import reduce
 
@@ -9,31 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainlab.sources.ingest import clean_bars, clean_quotes
+from chainlab.sources.ingest import clean_bars, clean_quotes, validate_bars
 from chainlab.sources.readers import read_table
 
 
-def scan_bars(spark: SparkSession, root: str, symbols: list[str] | None = None, start=None, end=None,
-              table: str = "daily_bars") -> DataFrame:
+def scan_bars(spark: SparkSession, root: str, symbols, start=None, end=None) -> DataFrame:
     """Clean daily bars of the chosen symbols over [start, end], the filters applied at the scan.
 
     The symbol and date predicates are placed on the raw scan, where the parquet reader pushes
-    them down; de-duplication runs per (symbol, bar_date), so filtering first is exact. The same
-    scan reads the volatility index with ``table='vix_daily'`` (no symbol column).
+    them down; de-duplication runs per (symbol, bar_date), so filtering first is exact.
     """
-    raw = read_table(spark, root, table)
-    if symbols is not None and "symbol" in raw.columns:
-        raw = raw.filter(F.col("symbol").isin(list(symbols)))
+    raw = read_table(spark, root, "daily_bars").filter(F.col("symbol").isin(list(symbols)))
     if start is not None:
         raw = raw.filter(F.col("bar_date") >= F.lit(start).cast("date"))
     if end is not None:
         raw = raw.filter(F.col("bar_date") <= F.lit(end).cast("date"))
-    return clean_bars(raw) if table == "daily_bars" else raw
+    return clean_bars(raw)
+
+
+def latest_bar_date(spark: SparkSession, root: str) -> dt.date | None:
+    """The date of the latest valid bar of any symbol."""
+    good = validate_bars(read_table(spark, root, "daily_bars")).filter(F.col("reject_reason").isNull())
+    return good.agg(F.max("bar_date")).first()[0]
 
 
-def trailing_period(end: dt.date, years: float = 2.0) -> tuple[dt.date, dt.date]:
-    """The (start, end) dates of a trailing period of ``years`` ending on ``end``."""
-    return end - dt.timedelta(days=round(365.25 * years)), end
+def period_start(end: dt.date | None, years: int = 0, months: int = 0, days: int = 0) -> dt.date | None:
+    """The day that lies the given calendar period before ``end``; a day the month lacks gives its last day."""
+    if end is None:
+        return None
+    count = end.year * 12 + end.month - 1 - 12 * years - months
+    year, month = count // 12, count % 12 + 1
+    return dt.date(year, month, min(end.day, calendar.monthrange(year, month)[1])) - dt.timedelta(days=days)
 
 
 def scan_option_chain(spark: SparkSession, root: str, symbols: list[str] | None = None, expiration=None) -> DataFrame:
@@ -67,12 +74,12 @@ CSV_TIME_FORMATS = {
 def write_snapshots(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Write a snapshot table partitioned by the given columns (parquet or csv with a header).
 
-    Rows are clustered by the partition columns first, so each task writes few files per
-    partition value; an empty table writes nothing.
+    Rows are clustered by the partition columns first, and large partition values are split over
+    several tasks, so files are few and of even size; an empty table writes nothing.
     """
     if not df.take(1):
         return
-    writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
     if fmt == "csv":
         writer.options(header=True, **CSV_TIME_FORMATS).csv(path)
     else:

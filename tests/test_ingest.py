@@ -57,3 +57,30 @@ def test_union_and_snapshot_round_trip(spark, small_dir, scratch_dir):
     write_snapshots(clean, path, ["symbol", "option_type"], fmt="csv")
     back = read_snapshots(spark, path, schema=clean.schema, fmt="csv", partition_by=["symbol", "option_type"])
     assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
+
+
+def test_ingests_write_tables_that_a_rerun_leaves_alike(spark, odd_dir, scratch_dir):
+    import os
+
+    from chainlab.plans import bar_jobs, quote_jobs
+
+    for job, clean, rejects in [(quote_jobs.ingest_option_quotes, "clean_quotes", "quarantine"),
+                                (bar_jobs.ingest_daily_bars, "daily_bars", "daily_bars_quarantine"),
+                                (bar_jobs.ingest_vix_daily, "vix_daily", "vix_daily_quarantine")]:
+        store = os.path.join(scratch_dir, job.__name__)
+        first = job(spark, odd_dir, store)
+        rows = sorted(map(str, first.collect()))
+        assert rows and spark.read.parquet(os.path.join(store, clean)).count() == len(rows)
+        rejected = spark.read.parquet(os.path.join(store, rejects))
+        assert rejected.filter("reject_reason IS NULL").count() == 0
+        assert sorted(map(str, job(spark, odd_dir, store).collect())) == rows
+
+
+def test_period_start_follows_the_calendar():
+    import datetime as dt
+
+    from chainlab.sources.sinks import period_start
+
+    assert period_start(dt.date(2024, 2, 29), years=2) == dt.date(2022, 2, 28)
+    assert period_start(dt.date(2024, 3, 31), months=1, days=1) == dt.date(2024, 2, 28)
+    assert period_start(dt.date(2024, 1, 15), months=1) == dt.date(2023, 12, 15)
