@@ -21,7 +21,7 @@ def bar_visible_at(bar_date_col: str = "bar_date"):
 
 def snapshot_bars(snapshots: DataFrame, bars: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """For each distinct (symbol, as_of), hist_bar_date of the latest visible bar and the ``carry`` columns as hist_*."""
-    carry = carry or ["close"]
+    carry = ["close"] if carry is None else carry
     snaps = snapshots.select("symbol", "as_of").distinct()
     bar_events = bars.select(
         "symbol",

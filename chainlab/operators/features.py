@@ -100,9 +100,12 @@ def quote_features(quotes: DataFrame) -> DataFrame:
     df = pricing.greek_features(df)
     df = df.withColumnRenamed("bs_price", "bs_model_price")
     df = q.with_chain_iv_features(df)
-    expiry = q.with_expiry_features(df.select("quote_id", "last_trade_ts", "expiration")).select(
-        "quote_id", F.col("days_to_expiry").alias("trade_days_to_expiry"), "expiry_week", "expiry_month")
-    df = df.join(expiry, "quote_id", "left")
+    trade_days = q.whole_days_between(F.col("last_trade_ts"), F.col("expiration"))
+    df = df.withColumns({
+        "trade_days_to_expiry": trade_days,
+        "expiry_week": F.when(trade_days <= 7, 1).otherwise(0),
+        "expiry_month": F.when(trade_days <= 30, 1).otherwise(0),
+    })
     df = q.with_interaction_features(df)
     df = b.with_calendar_features(df.withColumn("__date", F.to_date("as_of")), "__date").drop("__date")
     return q.with_symbol_code(df)
@@ -113,15 +116,21 @@ def quote_features(quotes: DataFrame) -> DataFrame:
 CHAIN_FILLED = ["implied_vol", "open_interest", "last_price"]
 
 
-def feature_table(quotes: DataFrame, indicators: DataFrame) -> DataFrame:
+def feature_table(quotes: DataFrame, indicators: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
     """Quote features plus hist_* indicators of the latest visible bar.
 
     Gaps in the quote inputs are filled along each chain (forward, then backward by strike)
     before the features are derived from them. The hist_* columns are one value per snapshot,
     so they need no filling along the chain.
+
+    Only the date of the visible bar passes through the as-of search; the many indicator columns
+    are joined by that date. ``snapshots`` holds at least the (symbol, as_of) of the quotes; a
+    column-pruned read of the landed table saves deriving the clean quotes a second time.
     """
+    visible = snapshot_bars(quotes if snapshots is None else snapshots, indicators.select("symbol", "bar_date"), [])
     carry = [c for c in indicators.columns if c not in BAR_ID_COLUMNS and not c.startswith("__")]
-    hist = snapshot_bars(quotes, indicators, carry)
+    by_date = indicators.select("symbol", F.col("bar_date").alias("hist_bar_date"), *[F.col(c).alias(f"hist_{c}") for c in carry])
+    hist = visible.join(by_date, ["symbol", "hist_bar_date"], "left")
     filled = q.fill_along_chain(quotes, CHAIN_FILLED, suffix="__f")
     filled = filled.drop(*CHAIN_FILLED).withColumnsRenamed({f"{c}__f": c for c in CHAIN_FILLED})
     return quote_features(filled).join(hist, ["symbol", "as_of"], "left")

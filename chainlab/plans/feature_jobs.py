@@ -7,6 +7,8 @@ applied as literals, so fitting never gathers a column into one task.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from chainlab.operators import features as fx
 from chainlab.operators import quotes as q
 from chainlab.plans import tables
 from chainlab.plans.tables import CLEAN_QUOTES_CTE
+from chainlab.session import run_folder
 
 SCALED_COLUMNS = ["strike", "volume", "open_interest", "implied_vol"]
 SELECTION_CANDIDATES = ["strike", "last_price", "change", "percent_change", "volume", "open_interest", "implied_vol", "spot"]
@@ -81,10 +84,15 @@ def select_features(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     return fx.f_scores(rows, SELECTION_CANDIDATES, "mid", k)
 
 
-def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """Per clean quote, the wide feature row with the latest visible bar's indicators."""
-    indicators = b.indicator_table(tables.bars(spark, root), b.vix_sentiment(tables.vix(spark, root)))
-    return fx.feature_table(tables.quotes(spark, root), indicators)
+def build_feature_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per clean quote, the wide feature row with the latest visible bar's indicators.
+
+    The bar indicators are written once under ``out_dir`` and read back: one row per symbol and day.
+    """
+    path = os.path.join(out_dir or run_folder(spark, "build_feature_table"), "bar_indicators")
+    b.indicator_table(tables.bars(spark, root), b.vix_sentiment(tables.vix(spark, root))).write.mode("overwrite").parquet(path)
+    snapshots = tables.raw(spark, root, "option_quotes").select("symbol", "as_of")
+    return fx.feature_table(tables.quotes(spark, root), spark.read.parquet(path), snapshots)
 
 
 def build_training_dataset(spark: SparkSession, root: str) -> DataFrame:

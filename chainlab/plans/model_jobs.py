@@ -24,7 +24,7 @@ METRIC_SCHEMA = "model_name string, n_train bigint, n_valid bigint, mse double,
 def prepare(spark: SparkSession, root: str, out_dir: str, test_size: float = 0.2) -> tuple[DataFrame, list[str]]:
     """The training table with row_index and split, written to ``out_dir`` and read back."""
     liquid_path = os.path.join(out_dir, "liquid_features")
-    q.liquid(build_feature_table(spark, root)).write.mode("overwrite").parquet(liquid_path)
+    q.liquid(build_feature_table(spark, root, out_dir)).write.mode("overwrite").parquet(liquid_path)
     path = os.path.join(out_dir, "training")
     table = fx.ordered_split(fx.training_table(spark.read.parquet(liquid_path)), test_size)
     table.write.mode("overwrite").parquet(path)
