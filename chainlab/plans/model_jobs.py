@@ -7,6 +7,7 @@ liquid quotes in (as_of, quote_id) order, so no model is scored on rows older th
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 
 from chainlab.operators import features as fx
 from chainlab.operators import models as mx
+from chainlab.operators import neural
 from chainlab.operators import quotes as q
 from chainlab.plans.feature_jobs import build_feature_table
 from chainlab.session import run_folder
 
+LOG = logging.getLogger(__name__)
 METRIC_SCHEMA = "model_name string, n_train bigint, n_valid bigint, mse double, mae double, r2 double"
 
 
@@ -38,19 +41,35 @@ def _metrics_row(name: str, model, train: DataFrame, valid: DataFrame) -> dict:
             "r2": e["r2"]}
 
 
-def _fit_all(spark: SparkSession, data: DataFrame, features: list[str], folder: str) -> tuple[list[dict], dict]:
+def _fit_network(spark: SparkSession, data: DataFrame, features: list[str], out_dir: str, architecture: str = "deep",
+                 epochs: int = 100) -> tuple[neural.NeuralModel, int]:
+    """The network trained on standardised features, which are written once, and the epochs it took."""
+    scaler = fx.fit_standard_scaler(data.filter(F.col("split") == "train"), features)
+    scaler = {c: (centre or 0.0, scale) for c, (centre, scale) in scaler.items()}
+    inputs = neural.NeuralModel({}, features, scaler).standardised()
+    path = os.path.join(out_dir, "standardised")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    data.select("split", "label", *inputs).repartition(partitions).write.mode("overwrite").parquet(path)
+    train, valid = (spark.read.parquet(path).filter(F.col("split") == part) for part in ("train", "valid"))
+    params, epochs_run = neural.train(train, valid, features, architecture, epochs=epochs)
+    return neural.NeuralModel(params, features, scaler), epochs_run
+
+
+def _fit_all(spark: SparkSession, data: DataFrame, features: list[str], folder: str,
+             settings: dict[str, dict] = mx.UNTUNED) -> tuple[list[dict], dict]:
     train, valid = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "valid")
     rows, fitted = [], {}
     plans = {
-        "random_forest": lambda: mx.pipeline("random_forest", features, mx.RANDOM_FOREST_GRID[0]).fit(train),
-        "boosted_trees": lambda: mx.pipeline("boosted_trees", features, mx.BOOSTED_TREES_GRID[0]).fit(train),
+        "random_forest": lambda: mx.pipeline("random_forest", features, settings["random_forest"]).fit(train),
+        "boosted_trees": lambda: mx.pipeline("boosted_trees", features, settings["boosted_trees"]).fit(train),
         "early_stopped_trees": lambda: mx.early_stopped(data, features),
+        "mlp_regressor": lambda: _fit_network(spark, data, features, folder)[0],
     }
     for name, fit in plans.items():
         try:
             model = fit()
         except Exception:
-            # One model failing leaves the others to be reported.
+            LOG.exception("%s did not train; the other models are reported without it", name)
             continue
         row = _metrics_row(name, model, train, valid)
         mx.save_model(model, folder, name, features, row)
@@ -143,6 +162,8 @@ def ensemble(spark: SparkSession, root: str) -> DataFrame:
     out_dir = run_folder(spark, "ensemble")
     data, features = prepare(spark, root, out_dir)
     _, fitted = _fit_all(spark, data, features, os.path.join(out_dir, "models"))
+    if "ensemble" not in fitted:
+        raise RuntimeError("no blend: " + ", ".join(m for m in mx.TREE_MODELS if m not in fitted) + " did not train")
     weights, scheme = fitted["ensemble"]
     return spark.createDataFrame([(m, float(w), scheme) for m, w in weights.items()],
                                  "member string, weight double, scheme string")
@@ -194,18 +215,16 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
     fresh = spark.newSession()
     reloaded_rows = fresh.read.parquet(os.path.join(out_dir, "training")).filter(F.col("split") == "valid")
     parts = []
-    for name in mx.TREE_MODELS:
-        if name not in fitted:
-            continue
+    for name in [n for n in fitted if n != "ensemble"]:
         before = _score(fitted, name, valid).withColumnRenamed("predicted_mid", "predicted_before")
-        loaded = mx.load_model(folder, name)
+        loaded = mx.load_model(fresh, folder, name)
         stored_features = mx.read_meta(fresh, folder, name)["features"]
         assert stored_features == features
         after = loaded.transform(reloaded_rows).select("quote_id", F.col("prediction").alias("predicted_after"))
         parts.append(before.join(after, "quote_id"))
     if "ensemble" in fitted:
         meta = mx.read_meta(fresh, folder, "ensemble")
-        members = {name: mx.load_model(folder, name) for name in meta["weights"]}
+        members = {name: mx.load_model(fresh, folder, name) for name in meta["weights"]}
         before = _score(fitted, "ensemble", valid).withColumnRenamed("predicted_mid", "predicted_before")
         after = reloaded_rows.select("quote_id")
         for name, model in members.items():
@@ -220,21 +239,9 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
 
 def mlp_regressor(spark: SparkSession, root: str, architecture: str = "deep", epochs: int = 100) -> DataFrame:
     """Feed-forward network on standardised features, trained data-parallel with early stopping."""
-    from chainlab.operators import neural
-
     out_dir = run_folder(spark, "mlp_regressor")
     data, features = prepare(spark, root, out_dir)
-    fitted = fx.fit_standard_scaler(data.filter(F.col("split") == "train"), features)
-    scaled = fx.apply_scaler(data, fitted, suffix="__z").select(
-        "quote_id", "split", "label", *[F.coalesce(F.col(f"{c}__z"), F.lit(0.0)).alias(c) for c in features])
-    path = os.path.join(out_dir, "scaled")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    scaled.repartition(partitions).write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    train, valid = stored.filter(F.col("split") == "train"), stored.filter(F.col("split") == "valid")
-    params, epochs_run = neural.train(train, valid, features, architecture, epochs=epochs)
-    preds = neural.scored(valid, params, features).join(valid.select("quote_id", "label"), "quote_id")
-    e = mx.errors(preds).first()
-    row = ("mlp_regressor", train.count(), valid.count(), int(epochs_run), e["mse"], e["mae"], e["r2"])
-    return spark.createDataFrame([row], "model_name string, n_train bigint, n_valid bigint, epochs_run int, "
-                                        "mse double, mae double, r2 double")
+    model, epochs_run = _fit_network(spark, data, features, out_dir, architecture, epochs)
+    row = _metrics_row("mlp_regressor", model, data.filter(F.col("split") == "train"), data.filter(F.col("split") == "valid"))
+    return spark.createDataFrame([{**row, "epochs_run": epochs_run}], METRIC_SCHEMA + ", epochs_run int").select(
+        "model_name", "n_train", "n_valid", "epochs_run", "mse", "mae", "r2")
