@@ -15,20 +15,44 @@ from pyspark.sql import DataFrame, functions as F
 from chainlab.llm.text import ALNUM, LOWER, Chunk, chunks, gram_hashes, span_hashes, word_bounds
 from chainlab.session import cut_lineage
 
-LONGEST = 20
+LONGEST = 12
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _STOP = np.zeros(256, bool)
 _STOP[[33, 46, 63]] = True
 
 
+def _sliding(pick: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest or largest of every ``size`` consecutive values."""
+    done = 1
+    while done < size:
+        step = min(done, size - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def inner_cuts(words: np.ndarray, sentence: np.ndarray) -> np.ndarray:
+    """Which words start a new piece within their sentence, from the words' hashes and sentence numbers.
+
+    These are the words with the smallest hash of any LONGEST consecutive words of a sentence. So no
+    piece is longer, and a passage is cut alike wherever it stands, but for less than LONGEST words at either end.
+    """
+    if len(words) < LONGEST:
+        return np.zeros(len(words), bool)
+    words = words | np.uint64(1)
+    least = _sliding(np.minimum, words, LONGEST)
+    least[sentence[: len(least)] != sentence[LONGEST - 1 :]] = 0
+    return _sliding(np.maximum, np.pad(least, LONGEST - 1), LONGEST) == words
+
+
 def sentences(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sentences of all texts of a chunk: byte ends, word counts, content hashes, and each text's first sentence.
 
     A sentence ends with a line, or after a full stop, question or exclamation mark before white
-    space; one of over LONGEST words counts as several, each of so many words. It reaches from the end of the one before, so that sentences cover the text; what
-    follows the last word belongs to the last sentence. The hash is that of its lower-cased words
-    and what stands between them.
+    space; one of LONGEST words or more counts as several, cut by inner_cuts. It reaches from the
+    end of the one before, so that sentences cover the text; what follows the last word belongs to
+    the last sentence. The hash is that of its lower-cased words and what stands between them.
     """
     data = LOWER[chunk.data]
     starts, ends, first = word_bounds(data, chunk.offsets, ALNUM)
@@ -40,15 +64,14 @@ def sentences(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     row = np.repeat(np.arange(chunk.rows), np.diff(first))
     before = np.concatenate([[0], np.cumsum(stops)])
     piece = before[starts]
-    opens = np.flatnonzero(np.concatenate([[True], (piece[1:] != piece[:-1]) | (row[1:] != row[:-1])]))
-    within = np.arange(len(starts)) - np.repeat(opens, np.diff(np.concatenate([opens, [len(starts)]])))
-    opens = np.flatnonzero(within % LONGEST == 0)
+    whole = np.concatenate([[True], (piece[1:] != piece[:-1]) | (row[1:] != row[:-1])])
+    opens = np.flatnonzero(whole | inner_cuts(span_hashes(data, starts, ends), np.cumsum(whole)))
     last = np.concatenate([opens[1:], [len(starts)]]) - 1
     at = np.flatnonzero(stops)
     stop = np.searchsorted(at, ends[last])  # the stop that ends the sentence, unless its text ends first
     close = np.where(stop < len(at), at[np.minimum(stop, len(at) - 1)] + 1 if len(at) else 0, len(data))
     close = np.minimum(close, chunk.offsets[row[last] + 1])
-    part = np.flatnonzero(within[opens[1:]] > 0)
+    part = np.flatnonzero(~whole[opens[1:]])
     close[part] = starts[opens[part + 1]]
     bounds = np.searchsorted(row[opens], np.arange(chunk.rows + 1))
     close[bounds[1:][np.diff(bounds) > 0] - 1] = chunk.offsets[1:][np.diff(bounds) > 0]
@@ -86,12 +109,13 @@ def repeated_runs(documents: DataFrame, length: int, *, id_col: str = "doc_id",
     return again.groupBy("id").agg(F.collect_list(F.struct("place", "run")).alias("runs"))
 
 
-def remove_repeats(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 2, min_words: int = 25) -> DataFrame:
+def remove_repeats(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 3, min_words: int = 25) -> DataFrame:
     """``documents`` with repeated passages cut from the texts, plus ``removed_words`` and ``removed_sentences`` (int).
 
     Columns keep their names, order and values. A NULL text stays NULL. Rows that share an id are
     versions of one document, which are not compared at equal places: copies of a row stay alike.
-    Rows with a NULL id count as versions of one document too.
+    Rows with a NULL id count as versions of one document too. Up to LONGEST words
+    stay at either end of a passage that starts or stops within a sentence.
     """
     runs = repeated_runs(documents, length, id_col=id_col, text_col=text_col)
     columns = documents.columns

@@ -57,6 +57,26 @@ def test_repeated_passages_are_cut_once(spark):
     assert sentence_dedup.remove_repeats(table.limit(0)).count() == 0
 
 
+def test_passages_within_long_sentences_are_cut_wherever_they_start(spark):
+    rng = np.random.default_rng(5)
+    words = lambda n: [f"m{w}" for w in rng.integers(0, 10**9, n)]
+    shared = [words(n) for n in (50, 57, 65, 81)]
+    texts = {i: words(30 + 7 * i) + shared[i % 4] + words(60 - i) for i in range(24)}
+    kept = {r.doc_id: r.text.split() for r in sentence_dedup.remove_repeats(frame(spark, [(i, " ".join(t)) for i, t in texts.items()])).collect()}
+    seen = set()
+    for i, text in texts.items():
+        grams = [tuple(text[a : a + 25]) for a in range(len(text) - 24)]
+        found = [a for a, gram in enumerate(grams) if gram in seen]
+        seen.update(grams)
+        if not found:
+            assert kept[i] == text
+            continue
+        first, last = found[0], found[-1] + 25
+        gone = len(text) - len(kept[i])
+        assert last - first - 2 * sentence_dedup.LONGEST <= gone <= last - first
+        assert kept[i][:first] == text[:first] and kept[i][last - gone :] == text[last:]
+
+
 def test_license_phrases_match_a_plain_search(spark):
     rows = [(1, "MIT License mit license CC-BY cc by by cc"), (2, None), (3, ""), (4, "gnu general public public license GNU General\nPublic License é"), (5, "apache license apache license")]
     found = {r.doc_id: r for r in license_scan.scan_licenses(frame(spark, rows)).collect()}
