@@ -22,7 +22,6 @@ from chainlab.session import cut_lineage
 #: Words that mark a site as unwanted by themselves.
 SEEDS = ("adult", "casino", "cheap", "porn", "pills", "poker", "spam", "viagra", "warez", "xxx")
 LONGEST_WORD = 20
-BUCKETS = 1 << 18
 _LETTERS = np.zeros(256, bool)
 _LETTERS[97:123] = True
 
@@ -144,22 +143,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], *, id_col: str = "page_i
     words = cut_lineage(split_names(parts.select("name").distinct(), counts))
     known = cut_lineage(parts.join(words, "name").groupBy("host", "path").agg(F.flatten(F.collect_list("words")).alias("words")))
     unwanted = F.arrays_overlap("words", F.array(*(F.lit(s) for s in seeds)))
-    bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).cast("int")
-    learnt = (known.select(unwanted.alias("unwanted"), F.explode("words").alias("word")).groupBy(bucket.alias("bucket"))
-              .agg(F.count_if("unwanted").alias("blocked"), F.count_if(~F.col("unwanted")).alias("allowed")).toPandas())  # at most BUCKETS rows
     sizes = known.agg(F.count_if(unwanted), F.count_if(~unwanted)).first()
-    seen = np.zeros((2, BUCKETS))
-    seen[0, learnt["bucket"]], seen[1, learnt["bucket"]] = learnt["blocked"], learnt["allowed"]
-    odds = np.log((seen[0] + 1) / (seen[0].sum() + len(learnt) + 1)) - np.log((seen[1] + 1) / (seen[1].sum() + len(learnt) + 1))
+    each = known.select("host", "path", unwanted.alias("unwanted"), F.posexplode("words").alias("place", "word"))
+    learnt = cut_lineage(each.groupBy("word").agg(F.count_if("unwanted").alias("blocked"), F.count_if(~F.col("unwanted")).alias("allowed")))
+    blocked, allowed, distinct = learnt.agg(F.coalesce(F.sum("blocked"), F.lit(0)), F.coalesce(F.sum("allowed"), F.lit(0)), F.count("*")).first()
+    odds = F.log((F.col("blocked") + 1) / (blocked + distinct + 1)) - F.log((F.col("allowed") + 1) / (allowed + distinct + 1))
     prior = math.log((sizes[0] + 1) / (sizes[1] + 1)) if sizes[0] else -math.inf
-    table = pages.sparkSession.sparkContext.broadcast(odds)
-
-    @F.pandas_udf("double")
-    def log_odds(buckets):
-        return buckets.map(lambda b: float(table.value[b].sum()))
-
-    buckets = F.transform("words", lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
-    scored = known.select("host", "path", "words", (1 / (1 + F.exp(-(F.lit(prior) + log_odds(buckets))))).alias("score"))
+    weighed = each.join(learnt.select("word", odds.alias("odds")), "word").groupBy("host", "path").agg(F.array_sort(F.collect_list(F.struct("place", "word", "odds"))).alias("each"))
+    total = F.aggregate("each.odds", F.lit(prior), lambda a, b: a + b)
+    scored = weighed.select("host", "path", F.col("each.word").alias("words"), (1 / (1 + F.exp(-total))).alias("score"))
     rule = longest_rule(F.col("host"), F.col("path"), rules)
     judged = parsed.join(scored, ["host", "path"], "left").withColumn("fits", rule).withColumn("score", F.coalesce("score", F.lit(0.0)))
     return judged.select(F.col("id").alias(id_col), "host", "path", F.col("fits.rule").alias("rule"),

@@ -40,6 +40,18 @@ def test_rules_and_unwanted_words(spark):
     assert (found[2].host, found[4].host, found[4].path) == ("x.org", "", "") and "pills" in found[6].words
 
 
+def test_each_word_of_a_url_has_its_own_weight(spark):
+    # gravp is made up: the last 18 bits of its xxhash64 are those of casino
+    names = ["casino"] * 20 + ["meadow"] * 20 + ["gravp"]
+    pages = spark.createDataFrame([(i, f"http://{name}/{i}", "") for i, name in enumerate(names)], "page_id long, url string, html string")
+    found = {r.page_id: r for r in url_filter.judge_urls(pages, []).collect()}
+    for i, name in enumerate(names):
+        blocked, allowed = (20, 0) if name == "casino" else (0, names.count(name))
+        odds = 21 / 22 * ((blocked + 1) / (20 + 3 + 1)) / ((allowed + 1) / (21 + 3 + 1))
+        assert found[i].words == [name] and found[i].score == pytest.approx(odds / (1 + odds))
+        assert found[i].verdict == ("block" if name == "casino" else "allow")
+
+
 def test_page_layout():
     page = "<title>T</title><body>Hi <b>you</b><p>One<p>Two &amp; 3<ul><li>a<li>b</ul><table><tr><th>Name<th>Qty<tr><td>apple pie<td>2</table><div hidden>no</div><script>x='</p>'</script>end"
     assert html_text.visible_text(page) == "Hi you\n\nOne\n\nTwo & 3\n\n  - a\n  - b\n\nName       Qty\napple pie  2\n\nend"
