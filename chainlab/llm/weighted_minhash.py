@@ -14,7 +14,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-SAMPLES = 16
+SAMPLES = 32
 NO_WORD = 1e-6  # weight of the empty word, which every text has
 _MOST, _SHIFT = 27.0, 22  # logarithms of weights and draws lie within these bounds of a long's bits
 #: Polynomials for -ln(1 - x) / x on [0, 0.5] and 2 ** -x on [0, 1], lowest power first.

@@ -109,6 +109,14 @@ def test_fingerprints_estimate_weighted_likeness(spark):
     assert abs(like(1, 2) - 8 / 12) < 0.1 and abs(like(3, 4) - 2 / 4) < 0.1 and like(1, 5) < 0.02
 
 
+def test_fingerprints_are_close_estimates_by_default(spark):
+    pairs = range(400)
+    rows = [(2 * i + side, " ".join([*(f"w{i}x{k}" for k in range(8)), f"own{i}x{side}"])) for i in pairs for side in (0, 1)]
+    marks = {r.doc_id: r.signature for r in weighted_minhash.fingerprints(frame(spark, rows)).collect()}
+    errors = [np.mean(np.equal(marks[2 * i], marks[2 * i + 1])) - 8 / 10 for i in pairs]
+    assert np.sqrt(np.mean(np.square(errors))) < 0.085
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = np.random.default_rng(1)
     words = [f"{chr(97 + i % 26)}{chr(97 + i // 26)}word" for i in range(300)]
