@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from chainlab.llm import decontamination, html_text, license_scan, sentence_dedup, sentencepiece_codec, simhash, toxicity as tox, url_filter
+from chainlab.llm import decontamination, html_text, license_scan, packing, sentence_dedup, sentencepiece_codec, simhash, toxicity as tox, url_filter
 
 TOXIC_FROM = 0.7
 
@@ -76,3 +76,15 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The visible text of every page."""
     return html_text.extract_text(read(spark, root, "pages"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of each document stands in training sequences of up to 1024 tokens, with a checksum of its ids.
+
+    The tokenizer is by default the 50,000-word byte-level one in the folder TOKENIZER_DIR names; id 2 ends a document.
+    """
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    pieces = packing.encode_pieces(read(spark, root, "documents"), definition, end_id=2, capacity=1024)
+    placed = packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity=1024)
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
