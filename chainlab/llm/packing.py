@@ -11,111 +11,61 @@ its number among the documents of that length.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, Window, functions as F
+from tokenizers import Tokenizer
 
 from chainlab.session import cut_lineage
 
 STEPS = 1500  # gradient steps of the fit; each takes milliseconds
-_CACHED = 1 << 20  # words whose ids a Python worker remembers
 _FLUSH = 1 << 22  # ids in one output batch
-_INNER_SPACE = regex.compile(r"(?<=\S) (?=\S)")
-_AFTER_LETTERS = regex.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[\x00-@\[-`{-\x7f])")
+
+# How byte-level tokenizers split a text before they merge, and the characters that stand for bytes in
+# their vocabularies: printable ones for themselves, the others for 256, 257 and so on in turn.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_OF = {chr(b): b for b in _PRINTABLE} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
 # --- token ids ---------------------------------------------------------------------------------
 
 
-class WordCache(dict):
-    """Ids of texts by a byte-level BPE tokenizer, which encodes each distinct stretch only once.
+def encoder(definition: str) -> Callable[[str], np.ndarray]:
+    """The function from a text to its ids by the tokenizer with this JSON definition, without added special ids.
 
-    Such a tokenizer splits a text before it merges bytes: always before a single space between two
-    other characters, and always after a letter that an ASCII non-letter follows. Stretches between
-    these places are encoded by the tokenizer itself. Texts that hold one of its special tokens, and
-    all texts of other kinds of tokenizers, are encoded whole.
+    A plain byte-level BPE tokenizer is handed to tiktoken, which gives the same ids several times
+    faster. It merges the pair with the smallest new id first, so the merges must be listed in the
+    order of their ids. Any other tokenizer encodes by itself.
     """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        parts = json.loads(definition)
-        split = parts.get("pre_tokenizer") or {}
-        self.divisible = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
-                          and not parts.get("normalizer") and not parts["model"].get("dropout"))
-        self.special = [token["content"] for token in parts.get("added_tokens", [])]
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        self.new: list[str] = []
-        self.parts: dict[str, np.ndarray] = {}
-        self.pool = np.zeros(0, np.uint32)
-        self.starts, self.sizes, self.loose = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
-
-    def __missing__(self, key: str | tuple[str]) -> int:
-        """Number a new stretch: a string follows a space, a tuple holds the start of a text."""
-        self[key] = index = len(self)
-        self.new.append(key[0] if isinstance(key, tuple) else " " + key)
-        return index
-
-    def _whole(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self) -> None:
-        """Encode the stretches met since the last call."""
-        if not self.new:
-            return
-        split = [_AFTER_LETTERS.split(stretch) for stretch in self.new]
-        fresh = list({part for parts in split for part in parts if part not in self.parts})
-        self.parts.update(zip(fresh, self._whole(fresh)))
-        sizes = np.fromiter((sum(len(self.parts[part]) for part in parts) for parts in split), np.int64, len(split))
-        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        # White space beside a space belongs to it: there the text must not be divided.
-        loose = (s in ("", " ") or s[s[0] == " "].isspace() or s[-1].isspace() for s in self.new)
-        self.loose = np.concatenate([self.loose, np.fromiter(loose, bool, len(split))])
-        self.pool = np.concatenate([self.pool, *[self.parts[part] for parts in split for part in parts]])
-        self.new = []
-
-    def _places(self, first: str, *rest: str) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, [(first,), *rest]), np.int64, len(rest) + 1)
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Ids of each text."""
-        if len(self) > _CACHED:
-            self.forget()
-        whole = [not self.divisible or any(token in text for token in self.special) for text in texts]
-        places = [None if w else self._places(*text.split(" ")) for text, w in zip(texts, whole)]
-        self._learn()
-        places = [p if p is None or not self.loose[p].any() else self._places(*_INNER_SPACE.split(text)) for text, p in zip(texts, places)]
-        self._learn()
-        for text, place in zip(texts, places):
-            if place is None:
-                yield self._whole([text])[0]
-                continue
-            sizes = self.sizes[place]
-            ends = np.cumsum(sizes)
-            yield self.pool[np.arange(ends[-1]) + np.repeat(self.starts[place] - ends + sizes, sizes)]
-
-
-_caches: dict[int, WordCache] = {}
-
-
-def _cache(definition: str) -> WordCache:
-    """The cache of this Python worker, which lives on from task to task."""
-    key = hash(definition)
-    if key not in _caches:
-        _caches.clear()
-        _caches[key] = WordCache(definition)
-    return _caches[key]
+    parts = json.loads(definition)
+    split, model = parts.get("pre_tokenizer") or {}, parts["model"]
+    special = {token["content"]: token["id"] for token in parts.get("added_tokens", [])}
+    plain = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not parts.get("normalizer")
+             and model["type"] == "BPE" and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+             and not any(token[k] for token in parts.get("added_tokens", []) for k in ("lstrip", "rstrip", "single_word")))
+    if plain:
+        vocabulary = {word: i for word, i in model["vocab"].items() if word not in special}
+        merged = [vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+        if merged == sorted(merged):
+            ranks = {bytes(map(_BYTE_OF.__getitem__, word)): i for word, i in vocabulary.items()}
+            fast = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+            return lambda text: fast.encode_to_numpy(text, allowed_special="all")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+@lru_cache(maxsize=1)
+def _shared_encoder(definition: str) -> Callable[[str], np.ndarray]:
+    """One encoder a Python worker, which lives on from task to task."""
+    return encoder(definition)
 
 
 def encode_pieces(documents: DataFrame, definition: str, *, end_id: int, capacity: int = 1024, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -129,7 +79,7 @@ def encode_pieces(documents: DataFrame, definition: str, *, end_id: int, capacit
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _cache(shared.value)
+        encode = _shared_encoder(shared.value)
         rows: list[tuple[int, int, int, int, bytes]] = []
 
         def flush(names: pa.Array) -> pa.RecordBatch:
@@ -141,14 +91,12 @@ def encode_pieces(documents: DataFrame, definition: str, *, end_id: int, capacit
 
         for batch in batches:
             held = 0
-            for low in range(0, batch.num_rows, 256):
-                texts = [text or "" for text in batch.column(1).slice(low, 256).to_pylist()]
-                for row, ids in enumerate(cache.encode(texts), low):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                    first = len(ids) % capacity or capacity
-                    edges = [0, *range(first, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
-                    rows += [(row, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
-                    held += len(ids)
+            for row, text in enumerate(batch.column(1)):
+                ids = np.append(encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
+                first = len(ids) % capacity or capacity
+                edges = [0, *range(first, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
+                rows += [(row, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+                held += len(ids)
                 if held > _FLUSH:
                     yield flush(batch.column(0))
                     held = 0

@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from chainlab.llm import packing
 
@@ -22,13 +23,21 @@ def definition() -> str:
         return file.read()
 
 
-def test_word_cache_gives_the_ids_of_whole_texts(definition):
+def test_fast_encoder_gives_the_ids_of_the_tokenizer(definition):
     rng = np.random.default_rng(3)
-    alphabet = list("ab Z\n\t .,'!é1日 ́") + [" ", "'s", "<|endoftext|>"]
+    alphabet = list("ab Z\n\t .,'!é1日 ́") + [" ", "'s", "<|endoftext|>"]
     texts = [t or "" for t in TEXTS] + ["".join(rng.choice(alphabet, rng.integers(0, 30))) for _ in range(3000)]
-    cache = packing.WordCache(definition)
-    expected = [e.ids for e in cache.tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert [ids.tolist() for ids in cache.encode(texts)] == expected
+    texts += [f"a{c}b {c} {c}{c}1 \n{c}" for c in map(chr, range(1, 0x3100))]
+    expected = [e.ids for e in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    encode = packing.encoder(definition)
+    assert [encode(text).tolist() for text in texts] == expected
+
+
+def test_other_tokenizers_encode_by_themselves():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        other = file.read()
+    encode, own = packing.encoder(other), Tokenizer.from_str(other)
+    assert [encode(t or "").tolist() for t in TEXTS] == [own.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
 def test_packed_pieces_give_the_documents_back(spark, definition):
@@ -36,8 +45,8 @@ def test_packed_pieces_give_the_documents_back(spark, definition):
     documents = spark.createDataFrame(rows, "doc_id long, text string, length int")
     pieces = packing.encode_pieces(documents, definition, end_id=2, capacity=64)
     packed = packing.pack(pieces, capacity=64).toPandas()
-    cache = packing.WordCache(definition)
-    expected = sorted((-1 if i is None else i, [*cache.tokenizer.encode(t or "", add_special_tokens=False).ids, 2]) for i, t, _ in rows)
+    tokenizer = Tokenizer.from_str(definition)
+    expected = sorted((-1 if i is None else i, [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2]) for i, t, _ in rows)
     found: dict = {}
     for row in packed.sort_values(["doc_id", "piece"]).itertuples():
         assert row.length == len(row.ids) // 4 <= 64 and (row.piece == 0 or row.length == 64)
