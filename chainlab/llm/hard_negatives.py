@@ -152,7 +152,7 @@ def _visits(index: MultiIndex, first: bool):
 
 
 def _compare(most: int, same_label: bool):
-    """The best rows of a block for each window of each anchor: up to ``most``, and more only if they tie."""
+    """The ``most`` best rows of a block for each window of each anchor, ties by id."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,6 +170,9 @@ def _compare(most: int, same_label: bool):
                         best = np.partition(inside, -most, axis=1)[:, -most][:, None]
                         inside = np.where(inside >= best, inside, -np.inf)
                     a, b = np.nonzero(inside > -np.inf)
+                    order = np.lexsort((names[b], -inside[a, b], a))
+                    order = order[np.arange(len(a)) - np.searchsorted(a, a[order]) < most]
+                    a, b = a[order], b[order]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(own[a]), pa.array(np.full(len(a), window, np.int32)), pa.array(names[b]), pa.array(inside[a, b].astype(np.int64))],
                         ["anchor_id", "window", "id", "score"])
