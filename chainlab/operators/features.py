@@ -15,7 +15,7 @@ from chainlab.operators import bars as b
 from chainlab.operators import pricing
 from chainlab.operators import quotes as q
 from chainlab.operators.asof import snapshot_bars
-from chainlab.operators.ordered import exact_quantiles, with_position
+from chainlab.operators.ordered import exact_medians, exact_quantiles, with_position
 
 SPLIT_ORDER = ["as_of", "quote_id"]
 BAR_ID_COLUMNS = {"symbol", "bar_date", "open", "high", "low", "close", "volume", "dividend", "loaded_at"}
@@ -143,18 +143,21 @@ def feature_columns(df: DataFrame) -> list[str]:
             if f.dataType.typeName() in numeric and f.name not in LEAKY and f.name not in ID_COLUMNS]
 
 
-def training_table(features: DataFrame) -> DataFrame:
-    """Liquid quotes with label = mid and median-filled features (chain median, then global median)."""
+def labelled(features: DataFrame) -> DataFrame:
+    """Liquid quotes with label = mid and their features as delivered, gaps included."""
     liquid = q.liquid(features).withColumn("label", q.mid_price())
-    cols = feature_columns(liquid)
-    # Global fallbacks for chains with no value: approximate medians (bounded-memory sketches,
-    # one aggregate pass over all feature columns at once).
-    row = liquid.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, 10000).alias(c) for c in cols]).first()
+    return liquid.select("quote_id", "symbol", "as_of", "expiration", "option_type", "label", *feature_columns(liquid))
+
+
+def training_table(rows: DataFrame) -> DataFrame:
+    """``labelled`` rows with gaps filled by the chain's median, else by the median of all rows."""
+    cols = feature_columns(rows)
+    medians = exact_medians(rows, cols)
     # hist_* columns hold one value per snapshot, so a chain median would only repeat it: they
     # take the global median directly, and only quote-level columns need the chain window.
     per_quote = [c for c in cols if not c.startswith("hist_")]
-    imputed = q.median_impute(liquid, per_quote, {c: row[c] for c in per_quote}, suffix="__m")
-    filled = {f"{c}__m": F.coalesce(F.col(c).cast("double"), F.lit(row[c]).cast("double"))
+    imputed = q.median_impute(rows, per_quote, {c: medians[c] for c in per_quote}, suffix="__m")
+    filled = {f"{c}__m": F.coalesce(F.col(c).cast("double"), F.lit(medians[c]).cast("double"))
               for c in cols if c.startswith("hist_")}
     out = imputed.withColumns(filled).drop(*cols).withColumnsRenamed({f"{c}__m": c for c in cols})
     return out.select("quote_id", "symbol", "as_of", "expiration", "option_type", "label", *cols)

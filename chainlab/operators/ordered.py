@@ -141,3 +141,41 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str, probabilities:
         F.min(value).alias("lo"), F.max(value).alias("hi")
     ).withColumn("val", F.col("lo") + (F.col("h") - F.floor("h")) * (F.col("hi") - F.col("lo")))
     return per.groupBy(*group).pivot("q", list(probabilities)).agg(F.first("val"))
+
+
+def exact_medians(df: DataFrame, columns: list[str], buckets: int = 256) -> dict[str, float | None]:
+    """The median of each numeric column over its finite values, None if it has none; all columns at once.
+
+    Each pass counts the values of every open column in equal buckets between its bounds and goes on
+    with the bucket that holds the median, until the bounds meet. Only counts leave the tasks, at most
+    ``buckets`` a column, and no values are sorted. Store ``df`` first if it is costly to compute.
+    """
+    values = df.select(F.posexplode(F.array(*[F.col(c).cast("double") for c in columns])).alias("i", "x")).filter("abs(x) < double('inf')")
+    medians: dict[int, float] = {}
+    # Per open column: lowest and highest value still in question, and the wanted places among them.
+    found = values.groupBy("i").agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("n")).collect()
+    ranges = {r.i: (r.low, r.high, (r.n - 1) // 2, r.n // 2) for r in found}
+    while True:
+        for i in [i for i, (low, high, *_) in ranges.items() if low == high]:
+            medians[i] = ranges.pop(i)[0]
+        if not ranges:
+            return {c: medians.get(i) for i, c in enumerate(columns)}
+        low, high = (F.get(F.array(*[F.lit(ranges[i][k] if i in ranges else None).cast("double") for i in range(len(columns))]), F.col("i")) for k in (0, 1))
+        bucket = F.least(F.floor((F.col("x") - low) / (high - low) * buckets), F.lit(buckets - 1))
+        counted = values.filter(F.col("x").between(low, high)).groupBy("i", bucket.alias("bucket")).agg(
+            F.count("*").alias("n"), F.min("x").alias("low"), F.max("x").alias("high")).orderBy("i", "bucket").collect()
+        passed = dict.fromkeys(ranges, 0)
+        open_ = {}
+        for r in counted:
+            first, second = ranges[r.i][2] - passed[r.i], ranges[r.i][3] - passed[r.i]
+            passed[r.i] += r.n
+            if 0 <= first < r.n and second < r.n:
+                if r.n <= 2:  # both values are known
+                    medians[r.i] = ((r.low, r.high)[first] + (r.low, r.high)[second]) / 2 if r.n == 2 else r.low
+                else:
+                    open_[r.i] = (r.low, r.high, first, second)
+            elif 0 <= first < r.n:  # the last value here and the first one of the next bucket
+                medians[r.i] = r.high / 2
+            elif first < 0 <= second < r.n and first == -1 and second == 0:
+                medians[r.i] += r.low / 2
+        ranges = open_

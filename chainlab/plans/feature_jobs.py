@@ -84,17 +84,27 @@ def select_features(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     return fx.f_scores(rows, SELECTION_CANDIDATES, "mid", k)
 
 
-def build_feature_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Per clean quote, the wide feature row with the latest visible bar's indicators.
-
-    The bar indicators are written once under ``out_dir`` and read back: one row per symbol and day.
-    """
-    path = os.path.join(out_dir or run_folder(spark, "build_feature_table"), "bar_indicators")
+def store_bar_indicators(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """All indicators of every clean bar, written once under ``out_dir``: one row per symbol and day."""
+    path = os.path.join(out_dir, "bar_indicators")
     b.indicator_table(tables.bars(spark, root), b.vix_sentiment(tables.vix(spark, root))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def build_feature_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per clean quote, the wide feature row with the latest visible bar's indicators."""
+    indicators = store_bar_indicators(spark, root, out_dir or run_folder(spark, "build_feature_table"))
     snapshots = tables.raw(spark, root, "option_quotes").select("symbol", "as_of")
-    return fx.feature_table(tables.quotes(spark, root), spark.read.parquet(path), snapshots)
+    return fx.feature_table(tables.quotes(spark, root), indicators, snapshots)
+
+
+def store_labelled(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Liquid quotes with label and features, written under ``out_dir`` once for all that is learnt from them."""
+    path = os.path.join(out_dir, "liquid_features")
+    fx.labelled(build_feature_table(spark, root, out_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
-def build_training_dataset(spark: SparkSession, root: str) -> DataFrame:
+def build_training_dataset(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Liquid quotes with median-filled features, a symbol code and the mid price as label."""
-    return fx.training_table(build_feature_table(spark, root))
+    return fx.training_table(store_labelled(spark, root, out_dir or run_folder(spark, "build_training_dataset")))

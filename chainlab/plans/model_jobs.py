@@ -1,167 +1,192 @@
 """Jobs that train, tune, blend, score, inspect and store the mid-price regressors.
 
-Each job takes (spark, root) where root is the folder of landed tables, builds the training
-table once into its run folder and fits MLlib models on it. Validation rows are the last 20% of
-liquid quotes in (as_of, quote_id) order, so no model is scored on rows older than its training.
+Each job takes (spark, root) where root is the folder of landed tables, and trains only the models
+that it needs, side by side. Validation rows are the last 20% of liquid quotes in (as_of, quote_id)
+order, so no model is scored on rows older than its training. Stored models hold all that scoring
+needs: features as delivered go in, a price comes out.
 """
 
 from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlab.operators import features as fx
 from chainlab.operators import models as mx
 from chainlab.operators import neural
-from chainlab.operators import quotes as q
-from chainlab.plans.feature_jobs import build_feature_table
+from chainlab.plans.feature_jobs import build_feature_table, store_labelled
 from chainlab.session import run_folder
 
 LOG = logging.getLogger(__name__)
 METRIC_SCHEMA = "model_name string, n_train bigint, n_valid bigint, mse double, mae double, r2 double"
+ALL_MODELS = (*mx.TREE_MODELS, "mlp_regressor")
 
 
-def prepare(spark: SparkSession, root: str, out_dir: str, test_size: float = 0.2) -> tuple[DataFrame, list[str]]:
-    """The training table with row_index and split, written to ``out_dir`` and read back."""
-    liquid_path = os.path.join(out_dir, "liquid_features")
-    q.liquid(build_feature_table(spark, root, out_dir)).write.mode("overwrite").parquet(liquid_path)
-    path = os.path.join(out_dir, "training")
-    table = fx.ordered_split(fx.training_table(spark.read.parquet(liquid_path)), test_size)
-    table.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    return stored, fx.feature_columns(stored)
+@dataclass
+class Training:
+    """The training table in order with its split, and the same rows as MLlib reads them."""
+
+    data: DataFrame
+    features: list[str]
+    inputs: PipelineModel
+    rows: DataFrame
+    n_train: int
+    n_valid: int
+
+    @classmethod
+    def of(cls, data: DataFrame) -> Training:
+        """``data`` has quote_id, row_index, split, label and features; store it first."""
+        features = fx.feature_columns(data)
+        sizes = dict(data.groupBy("split").count().collect())
+        inputs = mx.fit_inputs(data.filter("split = 'train'"), features)
+        n_train, n_valid = sizes.get("train", 0), sizes.get("valid", 0)
+        return cls(data, features, inputs, mx.vectors(data, inputs, n_train + n_valid), n_train, n_valid)
+
+    def stored(self, model) -> PipelineModel:
+        """The model together with the stages that prepare its features."""
+        return PipelineModel([*self.inputs.stages, model])
 
+    def row(self, name: str, scored: DataFrame, prediction: str = "prediction") -> dict:
+        e = mx.errors(scored, prediction).first()
+        return {"model_name": name, "n_train": self.n_train, "n_valid": self.n_valid, "mse": e["mse"], "mae": e["mae"], "r2": e["r2"]}
+
+
+def prepare(spark: SparkSession, root: str, out_dir: str, test_size: float = 0.2) -> Training:
+    """Liquid quotes with features, label and split, written to ``out_dir`` and read back."""
+    rows = store_labelled(spark, root, out_dir)
+    path = os.path.join(out_dir, "training")
+    # Only the keys are put in order; the many features follow by quote.
+    split = fx.ordered_split(rows.select("as_of", "quote_id"), test_size).drop("as_of")
+    rows.join(split, "quote_id").write.mode("overwrite").parquet(path)
+    return Training.of(spark.read.parquet(path))
 
-def _metrics_row(name: str, model, train: DataFrame, valid: DataFrame) -> dict:
-    e = mx.errors(model.transform(valid)).first()
-    return {"model_name": name, "n_train": train.count(), "n_valid": valid.count(), "mse": e["mse"], "mae": e["mae"],
-            "r2": e["r2"]}
 
+def _fit_network(training: Training, out_dir: str, architecture: str = "deep", epochs: int = 100) -> tuple[neural.NeuralModel, int]:
+    """The network trained on standardised features, which are written once, and the epochs it took.
 
-def _fit_network(spark: SparkSession, data: DataFrame, features: list[str], out_dir: str, architecture: str = "deep",
-                 epochs: int = 100) -> tuple[neural.NeuralModel, int]:
-    """The network trained on standardised features, which are written once, and the epochs it took."""
-    scaler = fx.fit_standard_scaler(data.filter(F.col("split") == "train"), features)
+    The weights are averaged over the partitions, so rows are dealt to them by quote and their number
+    follows from the number of rows: the session's settings do not change the result.
+    """
+    spark, features = training.data.sparkSession, training.features
+    scaler = fx.fit_standard_scaler(training.data.filter("split = 'train'"), features)
     scaler = {c: (centre or 0.0, scale) for c, (centre, scale) in scaler.items()}
     inputs = neural.NeuralModel({}, features, scaler).standardised()
     path = os.path.join(out_dir, "standardised")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    data.select("split", "label", *inputs).repartition(partitions).write.mode("overwrite").parquet(path)
-    train, valid = (spark.read.parquet(path).filter(F.col("split") == part) for part in ("train", "valid"))
+    partitions = max(2, -(-training.n_train // mx.ROWS_EACH))
+    dealt = training.data.select("quote_id", "split", "label", *inputs).repartition(partitions, "quote_id")
+    dealt.sortWithinPartitions("quote_id").write.mode("overwrite").parquet(path)
+    # A file a partition, read as it was written.
+    train, valid = (spark.read.parquet(path).filter(F.col("split") == part).coalesce(partitions) for part in ("train", "valid"))
     params, epochs_run = neural.train(train, valid, features, architecture, epochs=epochs)
     return neural.NeuralModel(params, features, scaler), epochs_run
 
 
-def _fit_all(spark: SparkSession, data: DataFrame, features: list[str], folder: str,
-             settings: dict[str, dict] = mx.UNTUNED) -> tuple[list[dict], dict]:
-    train, valid = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "valid")
-    rows, fitted = [], {}
-    plans = {
-        "random_forest": lambda: mx.pipeline("random_forest", features, settings["random_forest"]).fit(train),
-        "boosted_trees": lambda: mx.pipeline("boosted_trees", features, settings["boosted_trees"]).fit(train),
-        "early_stopped_trees": lambda: mx.early_stopped(data, features),
-        "mlp_regressor": lambda: _fit_network(spark, data, features, folder)[0],
-    }
-    for name, fit in plans.items():
+def fit_models(training: Training, folder: str, names: Iterable[str] = ALL_MODELS, settings: dict[str, dict] | None = None,
+               network: Callable = _fit_network) -> tuple[list[dict], dict]:
+    """Fit the named models side by side and store each; returns their validation errors and the models.
+
+    With all three tree models among them, their blend is stored as the ensemble. A model that fails
+    is logged and left out.
+    """
+    settings = settings or {}
+
+    def one(name: str):
         try:
-            model = fit()
+            if name == "mlp_regressor":
+                model, _ = network(training, folder)
+                scored = model.transform(training.data.filter("split = 'valid'"))
+            else:
+                tree = mx.fit(name, training.rows, settings.get(name))
+                model, scored = training.stored(tree), tree.transform(training.rows.filter("split = 'valid'"))
+            row = training.row(name, scored)
+            mx.save_model(model, folder, name, training.features, row)
+            return row, model
         except Exception:
             LOG.exception("%s did not train; the other models are reported without it", name)
-            continue
-        row = _metrics_row(name, model, train, valid)
-        mx.save_model(model, folder, name, features, row)
-        rows.append(row)
-        fitted[name] = model
+
+    names = list(names)
+    done = {name: found for name, found in zip(names, mx.side_by_side([partial(one, name) for name in names])) if found}
+    rows, fitted = [row for row, _ in done.values()], {name: model for name, (_, model) in done.items()}
     if all(m in fitted for m in mx.TREE_MODELS):
-        valid_preds = _member_predictions(fitted, valid)
-        weights, scheme = mx.blend_weights(valid_preds)
-        blend = sum((F.col(m) * w for m, w in weights.items()), F.lit(0.0))
-        e = mx.errors(valid_preds.withColumn("blend", blend), "blend").first()
-        row = {"model_name": "ensemble", "n_train": train.count(), "n_valid": valid.count(), "mse": e["mse"],
-               "mae": e["mae"], "r2": e["r2"]}
-        mx._write_json(folder, "ensemble", {"weights": weights, "scheme": scheme, "features": features, "metrics": row})
+        trees = {m: fitted[m].stages[-1] for m in mx.TREE_MODELS}
+        predicted = mx.member_predictions(trees, training.rows.filter("split = 'valid'")).drop("features").persist()
+        weights, scheme = mx.blend_weights(predicted)
+        row = training.row("ensemble", predicted.withColumn("blend", mx.blended(weights)), "blend")
+        predicted.unpersist()
+        mx.write_meta(folder, "ensemble", {"weights": weights, "scheme": scheme, "features": training.features, "metrics": row})
         rows.append(row)
         fitted["ensemble"] = (weights, scheme)
     return rows, fitted
 
 
-def _member_predictions(fitted: dict, rows: DataFrame) -> DataFrame:
-    base = rows.select("quote_id", "label")
-    for name in mx.TREE_MODELS:
-        pred = fitted[name].transform(rows).select("quote_id", F.col("prediction").alias(name))
-        base = base.join(pred, "quote_id")
-    return base
-
-
 def train_price_models(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Fit every regressor, save each with its feature list and metrics, return validation errors."""
     out_dir = out_dir or run_folder(spark, "train_price_models")
-    data, features = prepare(spark, root, out_dir)
-    rows, _ = _fit_all(spark, data, features, os.path.join(out_dir, "models"))
+    rows, _ = fit_models(prepare(spark, root, out_dir), os.path.join(out_dir, "models"))
     metrics = spark.createDataFrame(rows, METRIC_SCHEMA)
     metrics.write.mode("overwrite").parquet(os.path.join(out_dir, "metrics"))
     return spark.read.parquet(os.path.join(out_dir, "metrics"))
 
 
-def _tuned(spark: SparkSession, root: str, name: str, grid) -> DataFrame:
+def search(training: Training, folder: str, grids: dict[str, list[dict]]) -> tuple[list[tuple], list[dict]]:
+    """Try every setting of each model on three folds, refit the best on all train rows and store it.
+
+    Returns (model_name, setting, mean_mse, chosen) for each setting, and the refitted models' errors.
+    """
+    tried, chosen = [], {}
+    for name, results in mx.walk_forward(training.rows, grids).items():
+        best = min(range(len(results)), key=lambda i: results[i][1])
+        tried += [(name, mx.setting_text(setting), float(mse), i == best) for i, (setting, mse) in enumerate(results)]
+        chosen[name] = results[best][0]
+    return tried, fit_models(training, folder, grids, chosen)[0]
+
+
+def walk_forward_search(spark: SparkSession, root: str, grids: dict[str, list[dict]] | None = None) -> DataFrame:
+    """Mean fold MSE of every setting of each tuned model; the chosen setting is refit and saved.
+
+    The default grids are short ones; ``models.RANDOM_FOREST_GRID`` and ``BOOSTED_TREES_GRID`` are complete.
+    """
+    out_dir = run_folder(spark, "walk_forward_search")
+    tried, _ = search(prepare(spark, root, out_dir), os.path.join(out_dir, "models"), grids or mx.SHORT_GRIDS)
+    return spark.createDataFrame(tried, "model_name string, setting string, mean_mse double, chosen boolean")
+
+
+def _tuned(spark: SparkSession, root: str, name: str, grid: list[dict] | None) -> DataFrame:
     out_dir = run_folder(spark, name)
-    data, features = prepare(spark, root, out_dir)
-    train, valid = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "valid")
-    results = mx.walk_forward(train, name, features, grid)
-    best = min(results, key=lambda r: r[1])[0]
-    model = mx.pipeline(name, features, best).fit(train)
-    row = _metrics_row(name, model, train, valid)
-    mx.save_model(model, os.path.join(out_dir, "models"), name, features, row)
-    return spark.createDataFrame([row], METRIC_SCHEMA)
+    _, rows = search(prepare(spark, root, out_dir), os.path.join(out_dir, "models"), {name: grid or mx.SHORT_GRIDS[name]})
+    return spark.createDataFrame(rows, METRIC_SCHEMA)
 
 
-def random_forest(spark: SparkSession, root: str, grid=mx.RANDOM_FOREST_GRID) -> DataFrame:
+def random_forest(spark: SparkSession, root: str, grid: list[dict] | None = None) -> DataFrame:
     """Random forest tuned by walk-forward validation, refit on all train rows, scored on valid rows."""
     return _tuned(spark, root, "random_forest", grid)
 
 
-def boosted_trees(spark: SparkSession, root: str, grid=mx.BOOSTED_TREES_GRID) -> DataFrame:
+def boosted_trees(spark: SparkSession, root: str, grid: list[dict] | None = None) -> DataFrame:
     """Gradient-boosted trees tuned by walk-forward validation, refit on all train rows."""
     return _tuned(spark, root, "boosted_trees", grid)
 
 
 def early_stopped_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted trees that stop when the validation error stops improving, with the rounds they took."""
     out_dir = run_folder(spark, "early_stopped_trees")
-    data, features = prepare(spark, root, out_dir)
-    train, valid = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "valid")
-    model = mx.early_stopped(data, features)
-    row = _metrics_row("early_stopped_trees", model, train, valid)
-    row["rounds_used"] = mx.rounds_used(model)
-    return spark.createDataFrame([row], METRIC_SCHEMA + ", rounds_used int").select(
-        "model_name", "n_train", "n_valid", "rounds_used", "mse", "mae", "r2")
-
-
-def walk_forward_search(spark: SparkSession, root: str, grids: dict | None = None) -> DataFrame:
-    """Mean fold MSE of every setting of each tuned model; the chosen setting is refit and saved."""
-    grids = grids or {"random_forest": mx.RANDOM_FOREST_GRID, "boosted_trees": mx.BOOSTED_TREES_GRID}
-    out_dir = run_folder(spark, "walk_forward_search")
-    data, features = prepare(spark, root, out_dir)
-    train = data.filter(F.col("split") == "train")
-    rows = []
-    for name, grid in grids.items():
-        results = mx.walk_forward(train, name, features, grid)
-        best_mse = min(r[1] for r in results)
-        chosen_index = next(i for i, r in enumerate(results) if r[1] == best_mse)
-        for i, (setting, mse) in enumerate(results):
-            rows.append((name, mx.setting_text(setting), float(mse), i == chosen_index))
-        model = mx.pipeline(name, features, results[chosen_index][0]).fit(train)
-        mx.save_model(model, os.path.join(out_dir, "models"), name, features, {"mean_mse": best_mse})
-    return spark.createDataFrame(rows, "model_name string, setting string, mean_mse double, chosen boolean")
+    rows, fitted = fit_models(prepare(spark, root, out_dir), os.path.join(out_dir, "models"), ["early_stopped_trees"])
+    rounds = fitted["early_stopped_trees"].stages[-1].getNumTrees
+    return spark.createDataFrame(rows, METRIC_SCHEMA).select(
+        "model_name", "n_train", "n_valid", F.lit(rounds).alias("rounds_used"), "mse", "mae", "r2")
 
 
 def ensemble(spark: SparkSession, root: str) -> DataFrame:
     """Blend weights of the three tree models and the scheme chosen on validation MSE."""
     out_dir = run_folder(spark, "ensemble")
-    data, features = prepare(spark, root, out_dir)
-    _, fitted = _fit_all(spark, data, features, os.path.join(out_dir, "models"))
+    _, fitted = fit_models(prepare(spark, root, out_dir), os.path.join(out_dir, "models"), mx.TREE_MODELS)
     if "ensemble" not in fitted:
         raise RuntimeError("no blend: " + ", ".join(m for m in mx.TREE_MODELS if m not in fitted) + " did not train")
     weights, scheme = fitted["ensemble"]
@@ -172,76 +197,91 @@ def ensemble(spark: SparkSession, root: str) -> DataFrame:
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Importances of each fitted tree model's features, normalised to sum to one, ranked."""
     out_dir = run_folder(spark, "feature_importance")
-    data, features = prepare(spark, root, out_dir)
-    _, fitted = _fit_all(spark, data, features, os.path.join(out_dir, "models"))
+    training = prepare(spark, root, out_dir)
+    _, fitted = fit_models(training, os.path.join(out_dir, "models"), mx.TREE_MODELS)
     rows = []
-    for name in mx.TREE_MODELS:
-        if name not in fitted:
-            continue
+    for name in (m for m in mx.TREE_MODELS if m in fitted):
         values = fitted[name].stages[-1].featureImportances.toArray()
         total = float(values.sum()) or 1.0
-        ranked = sorted(zip(features, values), key=lambda p: (-p[1], p[0]))
+        ranked = sorted(zip(training.features, values), key=lambda p: (-p[1], p[0]))
         rows += [(name, f, float(v) / total, i + 1) for i, (f, v) in enumerate(ranked)]
     return spark.createDataFrame(rows, "model_name string, feature string, importance double, rank int")
 
 
-def _score(fitted: dict, name: str, rows: DataFrame) -> DataFrame:
+# ---------------------------------------------------------------------------- stored models
+
+def best_model(spark: SparkSession, folder: str) -> str:
+    """The stored model with the lowest validation error."""
+    found = {}
+    for name in (*ALL_MODELS, "ensemble"):
+        try:
+            found[name] = mx.read_meta(spark, folder, name)["metrics"]["mse"]
+        except Exception:
+            LOG.info("no stored %s in %s", name, folder)
+    return min(found, key=found.get)
+
+
+def stored_prices(spark: SparkSession, folder: str, name: str, rows: DataFrame) -> DataFrame:
+    """(quote_id, model_name, predicted_mid) by a stored model, for rows with its features as delivered."""
     if name == "ensemble":
-        weights, _ = fitted["ensemble"]
-        preds = _member_predictions(fitted, rows)
-        blend = sum((F.col(m) * w for m, w in weights.items()), F.lit(0.0))
-        return preds.select("quote_id", F.lit(name).alias("model_name"), blend.alias("predicted_mid"))
-    return fitted[name].transform(rows).select("quote_id", F.lit(name).alias("model_name"),
-                                               F.col("prediction").alias("predicted_mid"))
+        weights = mx.read_meta(spark, folder, name)["weights"]
+        models = {m: mx.load_model(spark, folder, m) for m in weights}
+        # The members share the stages that prepare their features.
+        ready = PipelineModel(next(iter(models.values())).stages[:-1]).transform(rows).select("quote_id", "features")
+        scored = mx.member_predictions({m: model.stages[-1] for m, model in models.items()}, ready).withColumn("prediction", mx.blended(weights))
+    else:
+        scored = mx.load_model(spark, folder, name).transform(rows)
+    return scored.select("quote_id", F.lit(name).alias("model_name"), F.col("prediction").alias("predicted_mid"))
+
 
+def score_quotes(spark: SparkSession, root: str, model: str = "best", models: str | None = None) -> DataFrame:
+    """Predicted mid of every liquid clean quote by a named model, the ensemble, or the best model.
 
-def score_quotes(spark: SparkSession, root: str, model: str = "best") -> DataFrame:
-    """Predicted mid of every liquid clean quote by a named model, the ensemble, or the best model."""
+    ``models`` is a folder of stored models; without one, those that the name asks for are trained first.
+    """
     out_dir = run_folder(spark, "score_quotes")
-    data, features = prepare(spark, root, out_dir)
-    rows, fitted = _fit_all(spark, data, features, os.path.join(out_dir, "models"))
-    name = min(rows, key=lambda r: r["mse"])["model_name"] if model == "best" else model
-    return _score(fitted, name, data)
+    if models is None:
+        models = os.path.join(out_dir, "models")
+        training = prepare(spark, root, out_dir)
+        fit_models(training, models, {"best": ALL_MODELS, "ensemble": mx.TREE_MODELS}.get(model, (model,)))
+        rows = training.data
+    else:
+        rows = fx.labelled(build_feature_table(spark, root, out_dir))
+    return stored_prices(spark, models, best_model(spark, models) if model == "best" else model, rows)
 
 
 def model_store(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions on valid rows before saving and after loading in a new session: each tree model,
-    and the ensemble rebuilt from its stored weights and member models."""
+    """Predictions on valid rows before saving and after loading in a new session, for every model and the ensemble."""
     out_dir = run_folder(spark, "model_store")
-    data, features = prepare(spark, root, out_dir)
+    training = prepare(spark, root, out_dir)
     folder = os.path.join(out_dir, "models")
-    _, fitted = _fit_all(spark, data, features, folder)
-    valid = data.filter(F.col("split") == "valid")
+    _, fitted = fit_models(training, folder)
     fresh = spark.newSession()
-    reloaded_rows = fresh.read.parquet(os.path.join(out_dir, "training")).filter(F.col("split") == "valid")
-    parts = []
-    for name in [n for n in fitted if n != "ensemble"]:
-        before = _score(fitted, name, valid).withColumnRenamed("predicted_mid", "predicted_before")
-        loaded = mx.load_model(fresh, folder, name)
-        stored_features = mx.read_meta(fresh, folder, name)["features"]
-        assert stored_features == features
-        after = loaded.transform(reloaded_rows).select("quote_id", F.col("prediction").alias("predicted_after"))
-        parts.append(before.join(after, "quote_id"))
+    valid = training.data.filter("split = 'valid'")
+    reloaded = fresh.read.parquet(os.path.join(out_dir, "training")).filter("split = 'valid'")
+    trees = {m: fitted[m].stages[-1] for m in mx.TREE_MODELS if m in fitted}
+    before = mx.member_predictions(trees, training.rows.filter("split = 'valid'")).select("quote_id", *trees)
     if "ensemble" in fitted:
-        meta = mx.read_meta(fresh, folder, "ensemble")
-        members = {name: mx.load_model(fresh, folder, name) for name in meta["weights"]}
-        before = _score(fitted, "ensemble", valid).withColumnRenamed("predicted_mid", "predicted_before")
-        after = reloaded_rows.select("quote_id")
-        for name, model in members.items():
-            after = after.join(model.transform(reloaded_rows).select("quote_id", F.col("prediction").alias(name)), "quote_id")
-        blend = sum((F.col(m) * w for m, w in meta["weights"].items()), F.lit(0.0))
-        parts.append(before.join(after.select("quote_id", blend.alias("predicted_after")), "quote_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("model_name", "quote_id", "predicted_before", "predicted_after")
+        before = before.withColumn("ensemble", mx.blended(fitted["ensemble"][0]))
+    before = before.unpivot("quote_id", [c for c in before.columns if c != "quote_id"], "model_name", "predicted_before")
+    if "mlp_regressor" in fitted:
+        network = fitted["mlp_regressor"].transform(valid)
+        before = before.unionByName(network.select("quote_id", F.lit("mlp_regressor").alias("model_name"), F.col("prediction").alias("predicted_before")))
+    after = None
+    for name in fitted:
+        part = stored_prices(fresh, folder, name, reloaded)
+        after = part if after is None else after.unionByName(part)
+    stored = os.path.join(out_dir, "predicted_after")
+    after.write.mode("overwrite").parquet(stored)
+    return before.join(spark.read.parquet(stored), ["model_name", "quote_id"]).select(
+        "model_name", "quote_id", "predicted_before", F.col("predicted_mid").alias("predicted_after"))
 
 
 def mlp_regressor(spark: SparkSession, root: str, architecture: str = "deep", epochs: int = 100) -> DataFrame:
     """Feed-forward network on standardised features, trained data-parallel with early stopping."""
     out_dir = run_folder(spark, "mlp_regressor")
-    data, features = prepare(spark, root, out_dir)
-    model, epochs_run = _fit_network(spark, data, features, out_dir, architecture, epochs)
-    row = _metrics_row("mlp_regressor", model, data.filter(F.col("split") == "train"), data.filter(F.col("split") == "valid"))
+    training = prepare(spark, root, out_dir)
+    model, epochs_run = _fit_network(training, out_dir, architecture, epochs)
+    row = training.row("mlp_regressor", model.transform(training.data.filter("split = 'valid'")))
     return spark.createDataFrame([{**row, "epochs_run": epochs_run}], METRIC_SCHEMA + ", epochs_run int").select(
         "model_name", "n_train", "n_valid", "epochs_run", "mse", "mae", "r2")

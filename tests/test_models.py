@@ -8,21 +8,21 @@ import numpy as np
 import pytest
 
 from chainlab.operators import models as mx
-from chainlab.operators.neural import NeuralModel
 from chainlab.plans import model_jobs
 
 
 @pytest.fixture(scope="module")
-def table(spark, tmp_path_factory):
+def training(spark, tmp_path_factory):
     """Rows in order with two useful features, one of noise, and a label that is noisy itself."""
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 3))
     y = 3.0 * x[:, 0] + x[:, 1] + 10.0 + rng.normal(scale=2.0, size=400)
-    rows = [(i, i, "train" if i < 320 else "valid", float(y[i]), *map(float, x[i])) for i in range(400)]
+    rows = [(i, i, "train" if i < 320 else "valid", float(y[i]), *(None if i % 50 == 7 and c == 2 else float(v) for c, v in enumerate(x[i])))
+            for i in range(400)]
     path = str(tmp_path_factory.mktemp("models") / "training")
     schema = "quote_id long, row_index long, split string, label double, a double, b double, c double"
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
-    return spark.read.parquet(path)
+    return model_jobs.Training.of(spark.read.parquet(path))
 
 
 def test_stopping_waits_for_the_whole_patience():
@@ -30,27 +30,50 @@ def test_stopping_waits_for_the_whole_patience():
     assert mx.best_round([5.0, 4.0, 4.5, 4.4, 4.1, 3.0], patience=3) == (2, True)
 
 
-def test_shared_fits_give_the_errors_of_separate_ones(table):
-    train = table.filter("split = 'train'")
+def test_shared_fits_give_the_errors_of_separate_ones(training):
     grid = mx.grid(maxDepth=[2], maxIter=[3, 8])
-    together = mx.walk_forward(train, "boosted_trees", ["a", "b", "c"], grid)
-    apart = [mx.walk_forward(train, "boosted_trees", ["a", "b", "c"], [s])[0] for s in grid]
-    assert [s for s, _ in together] == grid
-    assert [e for _, e in together] == pytest.approx([e for _, e in apart])
+    forests = mx.grid(maxDepth=[3], numTrees=[2, 4])
+    together = mx.walk_forward(training.rows, {"boosted_trees": grid, "random_forest": forests})
+    apart = [mx.walk_forward(training.rows, {"boosted_trees": [s]})["boosted_trees"][0] for s in grid]
+    assert [s for s, _ in together["boosted_trees"]] == grid
+    assert [e for _, e in together["boosted_trees"]] == pytest.approx([e for _, e in apart])
+    largest = mx.walk_forward(training.rows, {"random_forest": forests[1:]})["random_forest"][0][1]
+    assert together["random_forest"][1][1] == pytest.approx(largest)
 
 
-def test_all_models_train_and_the_network_survives_storage(spark, table, tmp_path, monkeypatch):
+def test_boosting_goes_on_where_it_stopped(training):
+    valid = training.rows.filter("split = 'valid'")
+    short = mx.early_stopped(training.rows, max_rounds=6, patience=3, maxDepth=2, stepSize=0.3)
+    long = mx.early_stopped(training.rows, max_rounds=40, patience=3, maxDepth=2, stepSize=0.3)
+    assert short.getNumTrees <= 6 and long.getNumTrees <= 40
+    assert mx.errors(long.transform(valid)).first()["mse"] <= mx.errors(short.transform(valid)).first()["mse"]
+    assert long.evaluateEachIteration(valid, "squared")[-1] == pytest.approx(min(long.evaluateEachIteration(valid, "squared")))
+
+
+def test_all_models_train_and_survive_storage(spark, training, tmp_path, monkeypatch):
     """Short runs: the trees must beat the mean; the network's own test shows that longer training does."""
-    monkeypatch.setattr(mx, "early_stopped", partial(mx.early_stopped, max_rounds=10, patience=3))
-    monkeypatch.setattr(model_jobs, "_fit_network", partial(model_jobs._fit_network, epochs=2))
-    small = {"random_forest": {"numTrees": 10, "maxDepth": 5}, "boosted_trees": {"maxIter": 10, "maxDepth": 3}}
-    rows, fitted = model_jobs._fit_all(spark, table, ["a", "b", "c"], str(tmp_path), small)
+    small = {"random_forest": {"numTrees": 10, "maxDepth": 5}, "boosted_trees": {"maxIter": 10, "maxDepth": 3},
+             "early_stopped_trees": {"max_rounds": 10, "patience": 3}}
+    folder = str(tmp_path)
+    rows, fitted = model_jobs.fit_models(training, folder, settings=small, network=partial(model_jobs._fit_network, epochs=2))
     assert [r["model_name"] for r in rows] == ["random_forest", "boosted_trees", "early_stopped_trees", "mlp_regressor", "ensemble"]
-    labels = {part: [r["label"] for r in table.filter(table.split == part).collect()] for part in ("train", "valid")}
+    labels = {part: [r["label"] for r in training.data.filter(f"split = '{part}'").collect()] for part in ("train", "valid")}
     mean_mse = float(np.mean((np.array(labels["valid"]) - np.mean(labels["train"])) ** 2))
-    assert all(r["mse"] < mean_mse for r in rows if r["model_name"] != "mlp_regressor")
-    loaded = mx.load_model(spark, str(tmp_path), "mlp_regressor")
-    assert isinstance(loaded, NeuralModel) and loaded.features == ["a", "b", "c"]
-    before, after = (sorted(tuple(r) for r in m.transform(table).select("quote_id", "prediction").collect())
-                     for m in (fitted["mlp_regressor"], loaded))
-    assert before == after
+    by_name = {r["model_name"]: r["mse"] for r in rows}
+    assert {name: mse for name, mse in by_name.items() if name != "mlp_regressor" and mse >= mean_mse} == {}
+    weights, _ = fitted["ensemble"]
+    assert sum(weights.values()) == pytest.approx(1.0)
+    assert model_jobs.best_model(spark, folder) == min(by_name, key=by_name.get)
+    for name in by_name:
+        priced = {r.quote_id: r.predicted_mid for r in model_jobs.stored_prices(spark, folder, name, training.data).collect()}
+        valid = training.data.filter("split = 'valid'").select("quote_id", "label").collect()
+        assert np.mean([(priced[r.quote_id] - r.label) ** 2 for r in valid]) == pytest.approx(by_name[name])
+        # A quote scored alone, here one with a missing feature, has the price that it has among all others.
+        alone = model_jobs.stored_prices(spark, folder, name, training.data.filter("quote_id = 7")).first()
+        assert alone.predicted_mid == pytest.approx(priced[7], rel=1e-12)
+
+
+def test_failing_model_leaves_the_others(training, tmp_path):
+    rows, fitted = model_jobs.fit_models(training, str(tmp_path), ["random_forest", "boosted_trees"],
+                                         {"random_forest": {"numTrees": 2, "maxDepth": 2}, "boosted_trees": {"maxIter": -1}})
+    assert [r["model_name"] for r in rows] == ["random_forest"] and list(fitted) == ["random_forest"]

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from chainlab.operators.ordered import exact_quantiles, lagged_pairs, running_sums, with_position
+from chainlab.operators.ordered import exact_medians, exact_quantiles, lagged_pairs, running_sums, with_position
 
 
 @pytest.fixture()
@@ -46,3 +46,18 @@ def test_exact_quantiles_interpolate(rows):
     for g, part in pdf.dropna().groupby("g"):
         for name, p in {"q25": 0.25, "median": 0.5, "q75": 0.75}.items():
             assert got.loc[g, name] == pytest.approx(np.percentile(part["v"], p * 100))
+
+
+def test_exact_medians_equal_numpy(spark):
+    rng = np.random.default_rng(8)
+    columns = {
+        "skewed": np.exp(rng.normal(0, 6, 501)), "even": rng.normal(size=501), "few": rng.integers(0, 3, 501).astype(float),
+        "two": np.r_[[1.0, 4.0], [np.nan] * 499], "none": np.full(501, np.nan), "flat": np.full(501, 2.5), "halves": np.r_[[0.0] * 250, [1.0] * 250, np.nan],
+    }
+    columns["even"][0] = np.nan
+    rows = [tuple(None if np.isnan(v) else float(v) for v in row) for row in zip(*columns.values())]
+    table = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns))
+    for buckets in (4, 256):
+        found = exact_medians(table, list(columns), buckets)
+        assert found["none"] is None
+        assert {c: m for c, m in found.items() if m is not None} == pytest.approx({c: np.nanmedian(v) for c, v in columns.items() if c != "none"})
