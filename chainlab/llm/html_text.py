@@ -14,10 +14,12 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden""", re.I)
-_ATTRIBUTE = r"""(?:^|\s){}\s*=\s*["']?([^\s"'>]+)"""
-_COLSPAN, _START = (re.compile(_ATTRIBUTE.format(name), re.I) for name in ("colspan", "start"))
+# Where a comment, declaration or tag starts. What is never closed reaches to the end of the page.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+_ATTRIBUTE = re.compile(r"""[\s/]*(?:(>)|([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s>]*)))?)""")
+_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_NUMBER = re.compile(r"\s*\+?([0-9]{1,9})(?![0-9])")
+_ZEROS, _TOO_LARGE = re.compile(r"(&#[xX]?)0+(?=[0-9a-fA-F])"), re.compile(r"&#(?:[0-9]{8,}|[xX][0-9a-fA-F]{7,});?")
 _BLANK = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -36,6 +38,33 @@ ENDS = {
 _SCOPE = {"table", "td", "th", "caption", "button"}
 
 
+def attributes(page: str, at: int) -> tuple[dict[str, str], int]:
+    """The attributes of a tag from the end of its name on, and where the tag ends."""
+    found: dict[str, str] = {}
+    while match := _ATTRIBUTE.match(page, at):
+        at = match.end()
+        if match[1]:
+            return found, at
+        found.setdefault(match[2].lower(), match[3] or match[4] or match[5] or "")
+    return found, len(page)
+
+
+def hides(tag: str, given: dict[str, str]) -> bool:
+    """Whether an element is never shown, with all it holds."""
+    return tag in UNSEEN or "hidden" in given or bool(_HIDING.search(given.get("style", ""))) or (tag == "dialog" and "open" not in given)
+
+
+def number(given: dict[str, str], name: str, most: int) -> int:
+    """A whole-number attribute of at least 1, else 1."""
+    match = _NUMBER.match(given.get(name, ""))
+    return min(max(int(match[1]), 1), most) if match else 1
+
+
+def unescape(text: str) -> str:
+    """Text with its character references resolved; numbers beyond all characters give the replacement character."""
+    return html.unescape(_TOO_LARGE.sub("\ufffd", _ZEROS.sub(r"\1", text))) if "&" in text else text
+
+
 class Flow:
     """Text laid out in lines, of the page or of one table cell."""
 
@@ -104,15 +133,16 @@ def visible_text(page: str | None) -> str:
     """The text a reader of the page sees; empty for NULL and for pages without any."""
     page = page or ""
     flows, tables, lists = [Flow()], [], []
+    spans: list[dict[int, int]] = []  # for each open table, the last row that a column is taken in
     stack: list[tuple[str, bool]] = []  # tag, whether it starts a hidden part
     opened: Counter[str] = Counter()
     hidden = pre = 0
 
     def close() -> None:
         nonlocal hidden, pre
-        tag, hides = stack.pop()
+        tag, unseen = stack.pop()
         opened[tag] -= 1
-        if hides:
+        if unseen:
             hidden -= 1
             return
         if hidden:
@@ -123,6 +153,7 @@ def visible_text(page: str | None) -> str:
             tables[-1][-1].append(flows.pop().text())
         elif tag == "table":
             rows = tables.pop()
+            spans.pop()
             for line in _aligned([r for r in rows if r]):
                 flows[-1]._put(line)
                 flows[-1].end_line()
@@ -150,13 +181,14 @@ def visible_text(page: str | None) -> str:
         found = _TOKEN.search(page, at)
         text = page[at : found.start() if found else end]
         if text and not hidden:
-            flows[-1].write(html.unescape(text), pre > 0)
+            flows[-1].write(unescape(text), pre > 0)
         if not found:
             break
         at = found.end()
         tag = (found[2] or "").lower()
         if not tag:
             continue
+        given, at = attributes(page, at)
         if found[1]:
             barrier = {"table"} if tag in ("td", "th", "tr", "thead", "tbody", "tfoot") else {"td", "th"} - {tag} if tag not in ("table", "body", "html") else set()
             close_to({tag}, _SCOPE if tag == "p" else barrier)
@@ -168,30 +200,35 @@ def visible_text(page: str | None) -> str:
         if tag in RAW:
             closing = re.compile(rf"</{re.escape(tag)}[\s/>]", re.I).search(page, at)
             inner, at = page[at : closing.start() if closing else end], closing.start() if closing else end
-            if tag in ("textarea", "xmp") and not hidden and not _HIDDEN.search(found[3]):
-                flows[-1].write(html.unescape(inner), True)
+            if tag in ("textarea", "xmp") and not hidden and not hides(tag, given):
+                flows[-1].write(unescape(inner), True)
             stack.append((tag, True))
             opened[tag] += 1
             hidden += 1
             if not closing:
                 break
             continue
-        hides = tag in UNSEEN or bool(found[3] and _HIDDEN.search(found[3]))
+        unseen = hides(tag, given)
         if tag in VOID:
-            if tag == "br" and not hidden and not hides:
+            if tag == "br" and not hidden and not unseen:
                 flows[-1].end_line()
-            elif tag == "hr" and not hidden and not hides:
+            elif tag == "hr" and not hidden and not unseen:
                 flows[-1].block(True)
             continue
-        if found[3].endswith("/") and tag in ("svg", "math"):
+        if page.endswith("/>", 0, at) and tag in ("svg", "math"):
             continue
-        if not hidden and not hides:
+        if not hidden and not unseen:
             flow = flows[-1]
             if tag in ("td", "th") and tables:
                 if not tables[-1]:
                     tables[-1].append([])
-                span = _COLSPAN.search(found[3])
-                tables[-1][-1] += [""] * (min(int(span[1]), 100) - 1 if span and span[1].isdigit() and int(span[1]) > 1 else 0)
+                row, nth, taken = tables[-1][-1], len(tables[-1]), spans[-1]
+                while taken.get(len(row), 0) >= nth:  # a cell of an earlier row reaches down to here
+                    row.append("")
+                first = len(row)
+                row += [""] * (number(given, "colspan", 100) - 1)
+                if (down := number(given, "rowspan", 1000)) > 1:
+                    taken.update(dict.fromkeys(range(first, len(row) + 1), nth + down - 1))
                 flows.append(Flow())
             elif tag == "tr" and tables:
                 tables[-1].append([])
@@ -199,9 +236,10 @@ def visible_text(page: str | None) -> str:
                 flow.block(tag in SPACED and not (tag in ("ul", "ol") and lists))
             if tag == "table":
                 tables.append([])
+                spans.append({})
             elif tag in ("ul", "ol"):
-                start = _START.search(found[3])
-                lists.append(int(start[1]) if tag == "ol" and start and start[1].isdigit() else 1 if tag == "ol" else None)
+                start = _NUMBER.match(given.get("start", ""))
+                lists.append(None if tag == "ul" else int(start[1]) if start else 1)
                 flow.indent += "    "
             elif tag == "li" and lists:
                 flow.marker = "- " if lists[-1] is None else f"{lists[-1]}. "
@@ -209,16 +247,20 @@ def visible_text(page: str | None) -> str:
             elif tag == "pre":
                 pre += 1
                 at += page.startswith("\n", at)
-        stack.append((tag, hides))
+        stack.append((tag, unseen))
         opened[tag] += 1
-        hidden += hides
+        hidden += unseen
     while stack:
         close()
     return flows[0].text()
 
 
 def extract_text(pages: DataFrame, *, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """Per row: id and ``text``, the page's visible text."""
+    """Per row: id and ``text``, the page's visible text.
+
+    A NULL page gives an empty text, and repeated rows each give theirs. The work grows with the
+    length of a page, however broken its markup is.
+    """
 
     def run(batches):
         for batch in batches:
