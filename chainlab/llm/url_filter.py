@@ -128,7 +128,7 @@ def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], *, id_col: str = "page_id", url_col: str = "url", text_col: str = "html", seeds: Sequence[str] = SEEDS) -> DataFrame:
-    """Per row: id, host, path, rule, verdict (allow or block), score and words.
+    """Per row: id, host, path, rule, verdict (allow or block), score and words, in the order of the URL.
 
     The longest fitting rule decides; without one, the classifier blocks from a score of 0.5, the
     probability that the URL belongs with the seeds. Without any seed in the table nothing is
@@ -138,10 +138,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], *, id_col: str = "page_i
     plain = pages.select(F.regexp_replace(text_col, r"<[^>]*>", " "))
     names = F.regexp_extract_all(F.lower(F.concat_ws(" ", "host", "path")), F.lit("([a-z]+)"), 1)
     sites = parsed.select("host", "path").distinct()
-    parts = sites.select("host", "path", F.explode(names).alias("name"))
-    counts = cut_lineage(word_counts(plain.union(parts.select("name"))))
+    parts = sites.select("host", "path", F.posexplode(names).alias("at", "name"))
+    counts = cut_lineage(word_counts(plain))  # not of the names: one on many pages would count as a word of its own
     words = cut_lineage(split_names(parts.select("name").distinct(), counts))
-    known = cut_lineage(parts.join(words, "name").groupBy("host", "path").agg(F.flatten(F.collect_list("words")).alias("words")))
+    split = parts.join(words, "name").groupBy("host", "path").agg(F.array_sort(F.collect_list(F.struct("at", "words"))).alias("split"))
+    known = cut_lineage(split.select("host", "path", F.flatten("split.words").alias("words")))
     unwanted = F.arrays_overlap("words", F.array(*(F.lit(s) for s in seeds)))
     sizes = known.agg(F.count_if(unwanted), F.count_if(~unwanted)).first()
     each = known.select("host", "path", unwanted.alias("unwanted"), F.posexplode("words").alias("place", "word"))
