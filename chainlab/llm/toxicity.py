@@ -1,13 +1,14 @@
 """Toxic passages by maximum-scoring segments over term log-odds.
 
-Terms are lower-cased words cut to their first bytes, so that the forms of a word share their
-evidence. A term's score is its log-odds between toxic and clean labelled texts under an
+Terms are the stems of lower-cased words, their first characters, so that the forms of a word
+share their evidence. A term's score is its log-odds between toxic and clean labelled texts under an
 informative Dirichlet prior: the term's frequency in the whole corpus. It is taken at the end
 of its confidence interval that lies nearer to zero, so that chance findings stay small; terms
 without a significant score are neutral, and each word costs a small drift. One linear scan then
 yields all disjoint maximal segments of a text, and extreme-value statistics turn their scores
 into how many such segments chance would give in a text of that length. A logistic curve
-fitted on the labelled texts maps that evidence to a probability.
+fitted on the labelled texts maps that evidence to a probability. Texts of any length are scanned
+whole, in time that grows with their length.
 """
 
 from __future__ import annotations
@@ -18,18 +19,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from chainlab.llm.text import ALNUM, chunks, mix, span_hashes, word_bounds
 from chainlab.session import cut_lineage
 
-TERM_BYTES = 5
+STEM = 5  # characters
 PRIOR_WORDS = 100.0  # spread over the terms by their share of the corpus
 PRIOR_EACH = 0.2
 MIN_Z = 2.5
 CONFIDENCE = 1.96
 DRIFT = 0.05
-MAX_TERMS = 50_000
 MAX_LABELLED = 50_000
 
 _SEGMENT = "struct<first_word:int,last_word:int,score:double,expected:double>"
@@ -45,20 +46,23 @@ class TermScores:
     density: float
 
 
-def _words(column: pa.Array, term_bytes: int) -> Iterator[tuple]:
-    for chunk in chunks(column):
+def _words(column: pa.Array) -> Iterator[tuple]:
+    """Each chunk with the hashes of its words' stems and each text's first word."""
+    for chunk in chunks(pc.utf8_lower(column)):
         starts, ends, first = word_bounds(chunk.data, chunk.offsets, ALNUM)
-        yield chunk, span_hashes(chunk.data, starts, np.minimum(ends, starts + term_bytes)), first
+        characters = np.concatenate([np.flatnonzero(chunk.data & 0xC0 != 0x80), np.full(STEM, len(chunk.data))])
+        stems = np.minimum(ends, characters[np.searchsorted(characters, starts) + STEM])
+        yield chunk, span_hashes(chunk.data, starts, stems), first
 
 
-def _term_counts(texts: DataFrame, term_bytes: int) -> DataFrame:
+def _term_counts(texts: DataFrame) -> DataFrame:
     """Per term: its count in all texts, and how many toxic and clean labelled texts hold it. texts: text, label."""
 
     def count(batches):
         totals = np.zeros((0,), np.uint64), np.zeros((0, 3), np.int64)
         for batch in batches:
             labels = batch.column(1).fill_null(-1).to_numpy(zero_copy_only=False)
-            for chunk, terms, first in _words(batch.column(0), term_bytes):
+            for chunk, terms, first in _words(batch.column(0)):
                 label = np.repeat(labels[chunk.first : chunk.first + chunk.rows], np.diff(first))
                 row = np.repeat(np.arange(chunk.rows, dtype=np.uint64), np.diff(first))
                 known = np.flatnonzero(label >= 0)
@@ -83,24 +87,24 @@ def _count_batch(totals) -> pa.RecordBatch:
 
 
 def learn_term_scores(documents: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                      max_labelled: int = MAX_LABELLED, max_terms: int = MAX_TERMS) -> TermScores:
+                      max_labelled: int = MAX_LABELLED) -> TermScores:
     """Learn term scores from ``labels`` (id, 0/1 label) and the word counts of all ``documents``.
 
     At most ``max_labelled`` labelled rows are used, those with the smallest id hashes; this bounds
     the broadcast side of the join. Rows with a NULL id or label teach nothing. The model keeps
-    the ``max_terms`` most significant terms.
+    every significant term of the labelled texts, so that it is bounded by them as well.
     """
     sample = labelled_sample(labels, id_col, label_col, max_labelled)
-    texts = documents.select(F.col(id_col).alias("id"), F.lower(F.col(text_col)).alias("text")).join(F.broadcast(sample), "id", "left")
-    counts = cut_lineage(_term_counts(texts.select("text", "label"), TERM_BYTES))
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id", "left")
+    counts = cut_lineage(_term_counts(texts.select("text", "label")))
     total = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("corpus", "toxic", "clean"))).first()
     prior = F.lit(PRIOR_WORDS / max(total.corpus, 1)) * F.col("corpus") + PRIOR_EACH
     in_toxic, in_clean = F.col("toxic") + prior, F.col("clean") + prior
     odds = F.log(in_toxic / (total.toxic + PRIOR_WORDS - in_toxic)) - F.log(in_clean / (total.clean + PRIOR_WORDS - in_clean))
     error = F.sqrt(1 / in_toxic + 1 / in_clean)
     cautious = F.signum(odds) * F.greatest(F.abs(odds) - CONFIDENCE * error, F.lit(0.0))
-    scored = counts.select("term", cautious.alias("score"), (in_clean / (total.clean + PRIOR_WORDS)).alias("share"), (odds / error).alias("z"))
-    kept = scored.where(F.abs("z") >= MIN_Z).orderBy(F.abs("z").desc(), "term").limit(max_terms).toPandas()
+    scored = counts.where("toxic + clean > 0").select("term", cautious.alias("score"), (in_clean / (total.clean + PRIOR_WORDS)).alias("share"), (odds / error).alias("z"))
+    kept = scored.where(F.abs("z") >= MIN_Z).orderBy("term").toPandas()
     terms, scores, share = kept["term"].to_numpy(np.int64).view(np.uint64), kept["score"].to_numpy(float), kept["share"].to_numpy(float)
     order = np.argsort(terms)
     rate = _decay_rate(scores - DRIFT, share)
@@ -136,23 +140,44 @@ def maximal_segments(steps: list[float], gaps: list[float]) -> list[tuple[int, i
     steps are the positive scores in order and gaps[i] <= 0 the sum of what lies before step i.
     Returns (first step, last step, score) of each segment, in order.
     """
-    stack: list[tuple[int, int, float, float]] = []  # first, last, sum before it, sum through it
+    # Candidates: first step, last step, sum before it, sum through it, and the nearest earlier
+    # candidate with a smaller sum before it, which is all that a search has to look at next.
+    found: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for i, (step, gap) in enumerate(zip(steps, gaps)):
-        left = total + gap
+        first, left = i, total + gap
         total = right = left + step
-        first = i
-        j = len(stack) - 1
-        while j >= 0:
-            while j >= 0 and stack[j][2] >= left:
-                j -= 1
-            if j < 0 or stack[j][3] >= right:
+        j = len(found) - 1
+        while True:
+            while j >= 0 and found[j][2] >= left:
+                j = found[j][4]
+            if j < 0 or found[j][3] >= right:
                 break
-            first, left = stack[j][0], stack[j][2]
-            del stack[j:]
-            j -= 1
-        stack.append((first, i, left, right))
-    return [(first, last, right - left) for first, last, left, right in stack]
+            first, _, left, _, before = found[j]
+            del found[j:]
+            j = before
+        found.append((first, i, left, right, j))
+    return [(first, last, right - left) for first, last, left, right, _ in found]
+
+
+def _scan(column: pa.Array, model: TermScores) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's evidence and number of segments, and (first word, last word, score, expected) of all segments in order."""
+    evidence, counts, found = np.zeros(len(column)), np.zeros(len(column), np.int64), [np.zeros((0, 4))]
+    for chunk, terms, first in _words(column) if len(model.terms) else ():
+        place = np.minimum(np.searchsorted(model.terms, terms), len(model.terms) - 1)
+        scores = np.where(model.terms[place] == terms, model.scores[place], 0.0) - DRIFT
+        sums = np.concatenate([[0.0], np.cumsum(scores)])
+        hits = np.flatnonzero(scores > 0)
+        bounds = np.searchsorted(hits, first)
+        for row in np.flatnonzero(np.diff(bounds)):
+            at = hits[bounds[row] : bounds[row + 1]]
+            gaps = sums[at] - np.concatenate([[sums[first[row]]], sums[at[:-1] + 1]])
+            begin, end, score = np.array(maximal_segments(scores[at].tolist(), gaps.tolist())).T
+            expected = model.density * (first[row + 1] - first[row]) * np.exp(-np.minimum(model.rate * score, 700))
+            found.append(np.stack([at[begin.astype(int)] - first[row], at[end.astype(int)] - first[row], score, expected], axis=1))
+            counts[chunk.first + row] = len(score)
+            evidence[chunk.first + row] = np.maximum(0.0, -np.log(np.maximum(expected, 1e-300))).sum()
+    return evidence, counts, np.concatenate(found)
 
 
 def find_toxic_segments(documents: DataFrame, model: TermScores, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -164,31 +189,15 @@ def find_toxic_segments(documents: DataFrame, model: TermScores, *, id_col: str
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches):
-        known = shared.value
         for batch in batches:
-            evidence, found = np.zeros(batch.num_rows), [[] for _ in range(batch.num_rows)]
-            for chunk, terms, first in _words(batch.column(1), TERM_BYTES) if len(known.terms) else ():
-                place = np.minimum(np.searchsorted(known.terms, terms), len(known.terms) - 1)
-                scores = np.where(known.terms[place] == terms, known.scores[place], 0.0) - DRIFT
-                sums = np.concatenate([[0.0], np.cumsum(scores)])
-                hits = np.flatnonzero(scores > 0)
-                bounds = np.searchsorted(hits, first)
-                for row in np.flatnonzero(np.diff(bounds)):
-                    at = hits[bounds[row] : bounds[row + 1]]
-                    gaps = sums[at] - np.concatenate([[sums[first[row]]], sums[at[:-1] + 1]])
-                    words = int(first[row + 1] - first[row])
-                    segments = []
-                    for a, b, score in maximal_segments(scores[at].tolist(), gaps.tolist()):
-                        expected = known.density * words * math.exp(-min(known.rate * score, 700))
-                        segments.append({"first_word": int(at[a] - first[row]), "last_word": int(at[b] - first[row]), "score": score, "expected": expected})
-                    found[chunk.first + row] = segments
-                    evidence[chunk.first + row] = sum(max(0.0, -math.log(max(s["expected"], 1e-300))) for s in segments)
-            kind = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("score", pa.float64()), ("expected", pa.float64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(evidence), pa.array(found, kind)], [id_col, "evidence", "segments"])
+            evidence, counts, found = _scan(batch.column(1), shared.value)
+            fields = [pa.array(found[:, 0].astype(np.int32)), pa.array(found[:, 1].astype(np.int32)), pa.array(found[:, 2]), pa.array(found[:, 3])]
+            segments = pa.StructArray.from_arrays(fields, ["first_word", "last_word", "score", "expected"])
+            bounds = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(evidence), pa.ListArray.from_arrays(bounds, segments)], [id_col, "evidence", "segments"])
 
     kind = documents.schema[id_col].dataType.simpleString()
-    texts = documents.select(F.col(id_col), F.lower(F.col(text_col)))
-    return texts.mapInArrow(scan, f"`{id_col}` {kind}, evidence double, segments array<{_SEGMENT}>")
+    return documents.select(id_col, text_col).mapInArrow(scan, f"`{id_col}` {kind}, evidence double, segments array<{_SEGMENT}>")
 
 
 def fit_probability(evidence: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", label_col: str = "toxic", max_labelled: int = MAX_LABELLED) -> tuple[float, float]:
@@ -210,14 +219,36 @@ def fit_probability(evidence: DataFrame, labels: DataFrame, *, id_col: str = "do
     return float(weights[0]), max(0.0, float(weights[1]))
 
 
+def learn_toxicity(documents: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> tuple[TermScores, float, float]:
+    """Term scores, and intercept and slope of the curve from evidence to probability, learnt from ``labels`` only."""
+    model = learn_term_scores(documents, labels, id_col=id_col, text_col=text_col, label_col=label_col)
+    sample = labelled_sample(labels, id_col, label_col, MAX_LABELLED).select(F.col("id").alias(id_col))
+    known = documents.select(id_col, text_col).join(F.broadcast(sample), id_col, "left_semi")
+    return model, *fit_probability(find_toxic_segments(known, model, id_col=id_col, text_col=text_col), labels, id_col=id_col, label_col=label_col)
+
+
 def score_toxicity(documents: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
     """Per row of ``documents``: id, ``score`` (probability that the text is toxic) and ``segments``.
 
     Learns from ``labels`` only. Repeated ids give repeated rows; without any toxic label every
-    text gets the same score.
+    text gets the same score. A NULL text is scored like an empty one.
     """
-    model = learn_term_scores(documents, labels, id_col=id_col, text_col=text_col, label_col=label_col)
-    found = cut_lineage(find_toxic_segments(documents, model, id_col=id_col, text_col=text_col))
-    intercept, slope = fit_probability(found, labels, id_col=id_col, label_col=label_col)
+    model, intercept, slope = learn_toxicity(documents, labels, id_col=id_col, text_col=text_col, label_col=label_col)
     score = 1 / (1 + F.exp(-(F.lit(intercept) + F.lit(slope) * F.log1p("evidence"))))
-    return found.select(id_col, score.alias("score"), "segments")
+    return find_toxic_segments(documents, model, id_col=id_col, text_col=text_col).select(id_col, score.alias("score"), "segments")
+
+
+def remove_toxic(documents: DataFrame, labels: DataFrame, *, from_score: float, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+    """``documents`` without the rows whose score is ``from_score`` or more.
+
+    Each row is judged by its own text, also if its id is NULL or repeated; all columns stay as they are.
+    """
+    model, intercept, slope = learn_toxicity(documents, labels, id_col=id_col, text_col=text_col, label_col=label_col)
+    shared, place = documents.sparkSession.sparkContext.broadcast(model), documents.columns.index(text_col)
+
+    def keep(batches):
+        for batch in batches:
+            evidence = _scan(batch.column(place), shared.value)[0]
+            yield batch.filter(pa.array(1 / (1 + np.exp(-(intercept + slope * np.log1p(evidence)))) < from_score))
+
+    return documents.mapInArrow(keep, documents.schema)
