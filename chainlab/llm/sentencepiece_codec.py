@@ -142,7 +142,7 @@ class Encoder:
     def _learn(self, hashes: np.ndarray, stretches: list[str]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(stretches, add_special_tokens=False)]
         plain = [s[1:] if self.model.dummy_prefix and s[0] == " " else s for s in stretches]
-        if self.normalizer is None and self.model.dummy_prefix:
+        if self.model.dummy_prefix:  # without it the library may trim the space that a stretch starts with
             for stretch, ours, theirs in zip(stretches, found, self.library.encode(plain, num_threads=self.threads)):
                 if ours != theirs and stretch != " ":  # a lone space is the marker of an empty text, which the library leaves out
                     raise ValueError(f"{stretch!r} is encoded as {ours}, by the SentencePiece library as {theirs}")
@@ -208,12 +208,13 @@ class Encoder:
         return data, ends
 
 
-def encode(documents: DataFrame, model_file: str, *, id_col: str = "doc_id", text_col: str = "text", threads: int = 1) -> DataFrame:
+def encode(documents: DataFrame, model_file: str, *, id_col: str = "doc_id", text_col: str = "text", threads: int | None = None) -> DataFrame:
     """Per row: id, ``tokens`` (array of ids), ``n_tokens`` and ``lossless``, whether they decode to the normalised text.
 
     The model is read where the job is planned and sent to the tasks. NULL and empty texts have no
-    tokens. ``threads`` is the number each task encodes with, normally ``spark.task.cpus``.
+    tokens. ``threads`` is the number each task encodes with, by default ``spark.task.cpus``.
     """
+    threads = threads or int(documents.sparkSession.sparkContext.getConf().get("spark.task.cpus", "1"))
     with open(model_file, "rb") as file:
         source = documents.sparkSession.sparkContext.broadcast(file.read())
 
