@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from chainlab.llm.text import ALNUM, LOWER, chunks, gram_hashes, mix, span_hashes, word_bounds
+from chainlab.llm.text import ALNUM, LOWER, chunks, filter_batches, gram_hashes, mix, span_hashes, word_bounds
 
 RUN = 3
 WALKS = 4
@@ -216,5 +216,5 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, *, text_col: str =
                 clean[[row for row, *_ in _matches(batch.column(place), block.value, similarity)]] = False
                 yield batch.filter(pa.array(clean))
 
-        documents = documents.mapInArrow(keep, documents.schema)
+        documents = filter_batches(documents, keep)
     return documents

@@ -112,11 +112,12 @@ def repeated_runs(documents: DataFrame, length: int, *, id_col: str = "doc_id",
 def remove_repeats(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 3, min_words: int = 25) -> DataFrame:
     """``documents`` with repeated passages cut from the texts, plus ``removed_words`` and ``removed_sentences`` (int).
 
-    Columns keep their names, order and values. A NULL text stays NULL. Rows that share an id are
+    Columns keep their names, order and values; those already named like the two new ones make way for them. A NULL text stays NULL. Rows that share an id are
     versions of one document, which are not compared at equal places: copies of a row stay alike.
     Rows with a NULL id count as versions of one document too. Up to LONGEST words
     stay at either end of a passage that starts or stops within a sentence.
     """
+    documents = documents.drop("removed_words", "removed_sentences")
     runs = repeated_runs(documents, length, id_col=id_col, text_col=text_col)
     columns = documents.columns
     renamed = documents.select(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)))

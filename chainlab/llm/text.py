@@ -7,11 +7,12 @@ character is 0x80 or more, so byte classes express any pattern that treats those
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -25,6 +26,12 @@ ALNUM = np.zeros(256, dtype=bool)
 ALNUM[48:58] = ALNUM[97:123] = ALNUM[128:] = True
 
 
+def filter_batches(documents: DataFrame, keep: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """The rows of ``documents`` that ``keep`` leaves in the Arrow batches; columns may have any names."""
+    plain = documents.toDF(*(f"c{i}" for i in range(len(documents.columns))))
+    return plain.mapInArrow(keep, plain.schema).toDF(*documents.columns)
+
+
 @dataclass
 class Chunk:
     """Consecutive texts of a column: rows [first, first + len(offsets) - 1) and their bytes."""

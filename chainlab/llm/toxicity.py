@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from chainlab.llm.text import ALNUM, chunks, mix, span_hashes, word_bounds
+from chainlab.llm.text import ALNUM, chunks, filter_batches, mix, span_hashes, word_bounds
 from chainlab.session import cut_lineage
 
 STEM = 5  # characters
@@ -251,4 +251,4 @@ def remove_toxic(documents: DataFrame, labels: DataFrame, *, from_score: float,
             evidence = _scan(batch.column(place), shared.value)[0]
             yield batch.filter(pa.array(1 / (1 + np.exp(-(intercept + slope * np.log1p(evidence)))) < from_score))
 
-    return documents.mapInArrow(keep, documents.schema)
+    return filter_batches(documents, keep)
