@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -106,6 +107,22 @@ def test_monte_carlo_within_four_standard_errors():
     assert np.array_equal(mean, again)
 
 
+def test_monte_carlo_adds_up_every_path_at_a_cost_that_does_not_grow_with_them():
+    rng = np.random.default_rng(1)
+    n, rows = 100_000, 40_000
+    s, k = np.full(rows, 100.0), rng.uniform(40, 250, rows)
+    t, v, c = rng.uniform(0.001, 2, rows), np.exp(rng.uniform(np.log(1e-4), np.log(12), rows)), rng.choice([-1.0, 1.0], rows)
+    pricing.monte_carlo_values(s[:1], k[:1], t[:1], v[:1], c[:1], n_paths=n)  # draws the paths
+    start = time.process_time()
+    mean, std = pricing.monte_carlo_values(s, k, t, v, c, n_paths=n)
+    assert time.process_time() - start < 4
+    z = pricing.stratified_normals(n, 7)
+    for i in range(0, rows, 100):
+        pay = np.maximum(c[i] * (s[i] * np.exp((0.05 - v[i] ** 2 / 2) * t[i] + v[i] * math.sqrt(t[i]) * z) - k[i]), 0) * math.exp(-0.05 * t[i])
+        assert np.isclose(mean[i], pay.mean(), rtol=1e-9, atol=1e-12)
+        assert np.isclose(std[i], pay.std(), rtol=1e-7, atol=1e-10)
+
+
 def test_pricing_plan_has_no_python(spark, contracts):
     plan = _priced(contracts)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
