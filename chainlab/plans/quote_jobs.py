@@ -163,7 +163,7 @@ WINDOW fw AS (PARTITION BY symbol, as_of, expiration, option_type ORDER BY strik
 
 
 def _global_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
-    from chainlab.operators.features import column_quantiles
+    from chainlab.operators.ordered import column_quantiles
 
     found = column_quantiles(df, columns, {"median": 0.5})
     return {c: found[c]["median"] for c in columns}

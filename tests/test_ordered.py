@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from chainlab.operators.ordered import exact_medians, exact_quantiles, lagged_pairs, running_sums, with_position
+from chainlab.operators.ordered import column_quantiles, exact_medians, exact_quantiles, lagged_pairs, running_sums, with_position
 
 
 @pytest.fixture()
@@ -61,3 +62,23 @@ def test_exact_medians_equal_numpy(spark):
         found = exact_medians(table, list(columns), buckets)
         assert found["none"] is None
         assert {c: m for c, m in found.items() if m is not None} == pytest.approx({c: np.nanmedian(v) for c, v in columns.items() if c != "none"})
+
+
+def test_column_quantiles_compute_their_input_once(spark):
+    rng = np.random.default_rng(9)
+    columns = {"skewed": np.exp(rng.normal(0, 4, 400)), "few": rng.integers(0, 3, 400).astype(float), "open": rng.normal(size=400)}
+    columns["open"][:3] = [-np.inf, np.inf, np.inf]
+    table = spark.createDataFrame(pd.DataFrame(columns)).withColumn("none", F.lit(None).cast("double"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    wanted = {"q1": 0.25, "median": 0.5, "q3": 0.75, "highest": 1.0}
+    found = column_quantiles(table.mapInPandas(counted, table.schema), table.columns, wanted)
+    assert seen.value == 400
+    assert found.pop("none") == dict.fromkeys(wanted)
+    for c, values in columns.items():
+        assert found[c] == pytest.approx({name: np.sort(values)[-1] if p == 1 else np.quantile(values, p) for name, p in wanted.items()})
