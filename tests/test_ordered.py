@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from chainlab.operators.features import f_scores
 from chainlab.operators.ordered import column_quantiles, exact_medians, exact_quantiles, lagged_pairs, running_sums, with_position
 
 
@@ -82,3 +83,19 @@ def test_column_quantiles_compute_their_input_once(spark):
     assert found.pop("none") == dict.fromkeys(wanted)
     for c, values in columns.items():
         assert found[c] == pytest.approx({name: np.sort(values)[-1] if p == 1 else np.quantile(values, p) for name, p in wanted.items()})
+
+
+def test_feature_scores_compute_their_input_for_the_medians_and_for_the_scores(spark):
+    rng = np.random.default_rng(10)
+    x, noise = rng.normal(size=300), rng.normal(size=300)
+    table = spark.createDataFrame(pd.DataFrame({"x": x, "noise": noise, "y": 3 * x + rng.normal(size=300)}))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    scores = f_scores(table.mapInPandas(counted, table.schema), ["noise", "x"], "y", 1).collect()
+    assert seen.value == 600
+    assert [(r.feature, r.selected) for r in scores] == [("x", True), ("noise", False)]
