@@ -65,6 +65,18 @@ def test_exact_medians_equal_numpy(spark):
         assert {c: m for c, m in found.items() if m is not None} == pytest.approx({c: np.nanmedian(v) for c, v in columns.items() if c != "none"})
 
 
+def test_medians_take_few_passes_however_the_values_are_spread(spark):
+    values = [sign * 10.0 ** power for power in range(-300, 301, 3) for sign in (-1, 1)] + [1e-290, 2e-290, 3e-290]
+    table = spark.createDataFrame([(v,) for v in values], "x double")
+    context = spark.sparkContext
+    context.setJobGroup("medians", "medians of widely spread values")
+    found = exact_medians(table, ["x"])
+    jobs = context.statusTracker().getJobIdsForGroup("medians")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert found["x"] == np.median(values)
+    assert len(jobs) <= 15
+
+
 def test_column_quantiles_compute_their_input_once(spark):
     rng = np.random.default_rng(9)
     columns = {"skewed": np.exp(rng.normal(0, 4, 400)), "few": rng.integers(0, 3, 400).astype(float), "open": rng.normal(size=400)}
