@@ -36,6 +36,14 @@ def _priced(df, floor=True):
     )
 
 
+def test_a_price_alone_computes_each_of_its_terms_once(contracts):
+    priced = with_black_scholes(contracts, spot=F.col("spot"), strike=F.col("strike"), years=F.col("years"), sigma=F.col("sigma"),
+                                sign=call_put_sign(F.col("option_type"))).groupBy("option_type").agg(F.sum("bs_price"))
+    plan = priced._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("abs(") == 2  # one for each value of the normal distribution
+    assert plan.count("ln(") == 1
+
+
 def test_normal_cdf_matches_erfc(spark):
     xs = [float(x) for x in np.linspace(-12, 12, 97)] + [-38.0, 38.0, 0.0]
     df = spark.createDataFrame([(x,) for x in xs], "x double").select("x", norm_cdf(F.col("x")).alias("n"))
