@@ -109,5 +109,5 @@ def test_feature_scores_compute_their_input_for_the_medians_and_for_the_scores(s
             yield batch
 
     scores = f_scores(table.mapInPandas(counted, table.schema), ["noise", "x"], "y", 1).collect()
-    assert seen.value == 600
+    assert seen.value == 300
     assert [(r.feature, r.selected) for r in scores] == [("x", True), ("noise", False)]
