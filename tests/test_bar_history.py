@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from chainlab.operators.bars import with_volatility_rank
+from chainlab.session import history_partitions
 
 
 def test_volatility_ranks_equal_brute_force_without_comparing_within_the_query(spark):
@@ -28,3 +29,18 @@ def test_volatility_ranks_equal_brute_force_without_comparing_within_the_query(s
             assert found[symbol, start + dt.timedelta(days=i)] == (None if expected is None else pytest.approx(expected))
     # Comparing each value with all of its history within the query takes time in proportion to the history.
     assert "lambda" not in ranked._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_histories_are_dealt_to_few_tasks_whatever_the_shuffle_partitions(spark):
+    rows = [("AAA", dt.date(2024, 1, 1) + dt.timedelta(days=i), float(i)) for i in range(5)]
+    bars = spark.createDataFrame(rows, "symbol string, bar_date date, rv_5d double")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "5000")
+        few = max(32, 2 * spark.sparkContext.defaultParallelism)
+        assert history_partitions(spark) == few
+        assert with_volatility_rank(bars, (5,), 3).rdd.getNumPartitions() == few
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        assert history_partitions(spark) == 3
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
